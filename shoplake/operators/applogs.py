@@ -57,7 +57,7 @@ def parse_app_logs(raw: DataFrame) -> DataFrame:
         J.text_of(J.field(d, "$.page.last_page_id")).alias("last_page_id"),
         J.integer_of(J.field(d, "$.page.during_time")).alias("during_time"),
         J.text_of(J.field(d, "$.page.item")).alias("page_item"),
-        F.try_variant_get(d, "$.displays", "array<variant>").alias("displays"),
+        F.transform(F.try_variant_get(d, "$.displays", "array<variant>"), _display_fields).alias("displays"),
         J.text_of(J.field(d, "$.start.entry")).alias("start_entry"),
         J.integer_of(J.field(d, "$.start.loading_time")).alias("loading_time"),
         J.is_object(J.field(d, "$.err")).alias("has_err"),
@@ -66,6 +66,11 @@ def parse_app_logs(raw: DataFrame) -> DataFrame:
     )
 
 
+def _display_fields(elem: Column) -> Column:
+    return F.struct(J.text_of(J.field(elem, "$.item")).alias("item"),
+                    J.text_of(J.field(elem, "$.display_type")).alias("display_type"))
+
+
 def rejected_logs(parsed: DataFrame) -> DataFrame:
     """Quarantine: one row per invalid line with its first failing reason."""
     return parsed.where(F.col("reason").isNotNull()).select("seq", "reason", "line")
@@ -131,8 +136,8 @@ def split_logs(logs: DataFrame) -> DataFrame:
         F.when(F.col("kind") == "display", F.col("_p") + 1).otherwise(F.lit(0)).cast("int").alias("pos"),
         "kind", "mid", "ts", "is_new", "vc", "ch", "ar",
         "page_id", "last_page_id", "during_time",
-        J.text_of(J.field(F.col("_elem"), "$.item")).alias("item"),
-        J.text_of(J.field(F.col("_elem"), "$.display_type")).alias("display_type"),
+        F.col("_elem.item").alias("item"),
+        F.col("_elem.display_type").alias("display_type"),
         *[c for c in logs.columns if c in ("day", "uid", "landed_at", "page_item", "raw_is_new")],
     )
 
@@ -153,6 +158,6 @@ def display_elements(logs: DataFrame) -> DataFrame:
     return src.select("*", F.posexplode("displays").alias("_p", "_elem")).select(
         *[c for c in logs.columns if c != "displays"],
         (F.col("_p") + 1).cast("int").alias("pos"),
-        J.text_of(J.field(F.col("_elem"), "$.item")).alias("item"),
-        J.text_of(J.field(F.col("_elem"), "$.display_type")).alias("display_type"),
+        F.col("_elem.item").alias("item"),
+        F.col("_elem.display_type").alias("display_type"),
     )

@@ -75,7 +75,8 @@ def route_changes(valid: DataFrame, rules: DataFrame) -> DataFrame:
 
     ``rules`` is the validated, size-checked rule table (see
     ``sources.rules.load_routing_rules``), so it is broadcast. Output keeps the
-    projected payload as exact VARIANT values (``data_v``) and as text (``data``).
+    projected payload as text values (``data``) and as one JSON object with
+    exact numbers (``value``).
     """
     r = F.broadcast(rules.select(
         F.col("source_table").alias("_rt"), F.col("operate_type").alias("_ro"),
@@ -85,7 +86,7 @@ def route_changes(valid: DataFrame, rules: DataFrame) -> DataFrame:
     return joined.select(
         "seq", "source_table", "op", "sink_type", "sink_table",
         J.text_map(projected).alias("data"),
-        projected.alias("data_v"),
+        F.to_json(projected).alias("value"),
         "pk_column", "database", "ts_sec")
 
 
@@ -103,5 +104,4 @@ def unmatched_changes(valid: DataFrame, rules: DataFrame) -> DataFrame:
 def fact_messages(routed: DataFrame) -> DataFrame:
     """Routed facts as topic messages: the projected payload alone, as JSON."""
     return (routed.where(F.col("sink_type") == FACT_SINK)
-            .select(F.col("sink_table").alias("topic"), "seq",
-                    F.to_json(F.col("data_v")).alias("value")))
+            .select(F.col("sink_table").alias("topic"), "seq", "value"))

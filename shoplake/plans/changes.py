@@ -9,7 +9,8 @@ from shoplake.functions.localtime import DEFAULT_TZ, local_hour_text
 from shoplake.operators import changes as C
 from shoplake.operators import dimensions as D
 from shoplake.sources.rules import load_routing_rules
-from shoplake.sources.tables import read_db_changes, read_routing_rules
+from shoplake.plans.layers import layer
+from shoplake.sources.tables import DB_CHANGES, ROUTING_RULES, read_db_changes, read_routing_rules
 
 
 def parsed_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -22,8 +23,13 @@ def rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def routed(spark: SparkSession, root: str) -> DataFrame:
-    """Valid changes matched to their rule and projected (all sink types)."""
-    return C.route_changes(C.valid_changes(parsed_changes(spark, root)), rules(spark, root))
+    """Valid changes matched to their rule and projected (all sink types).
+
+    Materialized once as a layer: facts, dimensions and wide orders all read it.
+    """
+    def build() -> DataFrame:
+        return C.route_changes(C.valid_changes(parsed_changes(spark, root)), rules(spark, root))
+    return layer(spark, root, "routed_changes", (DB_CHANGES, ROUTING_RULES), build)
 
 
 def route_db_changes(spark: SparkSession, root: str) -> DataFrame:

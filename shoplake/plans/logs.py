@@ -12,16 +12,29 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.localtime import DEFAULT_TZ
 from shoplake.operators import applogs, visits
-from shoplake.sources.tables import read_log_lines
+from shoplake.plans.layers import layer
+from shoplake.sources.tables import LOG_LINES, read_log_lines
 
 
 def parsed_logs(spark: SparkSession, root: str) -> DataFrame:
     return applogs.parse_app_logs(read_log_lines(spark, root))
 
 
+def valid_log_rows(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Valid logs with their local day, flags as sent; parsed once, as a layer."""
+    def build() -> DataFrame:
+        return applogs.valid_logs(parsed_logs(spark, root), tz).drop("line", "reason")
+    return layer(spark, root, "valid_logs", (LOG_LINES,), build, (tz,))
+
+
+def page_views(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Page rows of valid logs, flags as sent (no repair needed)."""
+    return applogs.page_rows(valid_log_rows(spark, root, tz))
+
+
 def repaired_logs(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Valid logs with the new-visitor flag repaired."""
-    return applogs.repair_new_visitor(applogs.valid_logs(parsed_logs(spark, root), tz))
+    return applogs.repair_new_visitor(valid_log_rows(spark, root, tz))
 
 
 def repaired_pages(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -74,7 +87,3 @@ def visitor_stats(spark: SparkSession, root: str, window_ms: int = visits.VISITO
 def visitor_stats_daily(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """The visitor measures per local calendar day."""
     return visits.visitor_stats(repaired_pages(spark, root, tz), None, tz)
-
-
-def session_summary(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    return visits.sessions(applogs.page_rows(applogs.valid_logs(parsed_logs(spark, root), tz)))
