@@ -58,8 +58,15 @@ def integer_of(value: Column) -> Column:
 
 
 def text_of(value: Column) -> Column:
-    """Strings unquoted, other JSON values as their JSON text, JSON null as null."""
-    return F.try_variant_get(value, "$", "string")
+    """Strings unquoted, other JSON values as their JSON text, JSON null as null.
+
+    A non-integer number is written as a JSON reader renders a double: without
+    trailing zeros but with at least one decimal (``146.00`` gives ``146.0``,
+    ``11005.60`` gives ``11005.6``); integers keep all their digits.
+    """
+    plain = F.try_variant_get(value, "$", "string")
+    is_decimal = F.coalesce(json_type(value).startswith("DECIMAL"), F.lit(False))
+    return F.when(is_decimal & ~plain.contains("."), F.concat(plain, F.lit(".0"))).otherwise(plain)
 
 
 def object_map(value: Column) -> Column:
