@@ -15,9 +15,16 @@ from shoplake.plans import logs as L
 from shoplake.plans.changes import parsed_changes, routed
 from shoplake.plans.orders import build_payment_wide, facts, wide_rows
 
-REVENUE = F.sum("split_total_amount").alias("revenue")
-UNITS = F.sum(F.coalesce(F.col("sku_num"), F.lit(0))).cast("long").alias("units")
-ORDERS = F.countDistinct("order_id").alias("orders")
+def _revenue():
+    return F.sum("split_total_amount").alias("revenue")
+
+
+def _units():
+    return F.sum(F.coalesce(F.col("sku_num"), F.lit(0))).cast("long").alias("units")
+
+
+def _orders():
+    return F.countDistinct("order_id").alias("orders")
 
 
 def _wide_with_day(spark: SparkSession, root: str, tz: str) -> DataFrame:
@@ -27,25 +34,25 @@ def _wide_with_day(spark: SparkSession, root: str, tz: str) -> DataFrame:
 def gmv_by_province_daily(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
     w = _wide_with_day(spark, root, tz)
     return w.groupBy("day", "province_id").agg(
-        F.max("province_name").alias("province_name"), REVENUE, ORDERS,
+        F.max("province_name").alias("province_name"), _revenue(), _orders(),
         F.countDistinct("user_id").alias("buyers"), F.count(F.lit(1)).alias("lines"))
 
 
 def sales_by_category_daily(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
     w = _wide_with_day(spark, root, tz)
     return w.groupBy("day", "category3_id").agg(
-        F.max("category3_name").alias("category3_name"), REVENUE, UNITS, ORDERS)
+        F.max("category3_name").alias("category3_name"), _revenue(), _units(), _orders())
 
 
 def sales_by_trademark_daily(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
     w = _wide_with_day(spark, root, tz)
-    return w.groupBy("day", "tm_id").agg(F.max("tm_name").alias("tm_name"), REVENUE, UNITS, ORDERS)
+    return w.groupBy("day", "tm_id").agg(F.max("tm_name").alias("tm_name"), _revenue(), _units(), _orders())
 
 
 def top_skus_daily(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest revenue per local day (ties by sku_id)."""
     w = _wide_with_day(spark, root, tz).where(F.col("sku_id").isNotNull())
-    per = w.groupBy("day", "sku_id").agg(F.min("sku_name").alias("sku_name"), REVENUE, UNITS)
+    per = w.groupBy("day", "sku_id").agg(F.min("sku_name").alias("sku_name"), _revenue(), _units())
     rank = F.row_number().over(Window.partitionBy("day").orderBy(F.col("revenue").desc_nulls_last(),
                                                                  F.col("sku_id").asc()))
     return (per.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
@@ -56,13 +63,13 @@ def sales_by_user_demographics(spark: SparkSession, root: str, tz: str = DEFAULT
     w = wide_rows(spark, root, tz)
     band = (F.floor(F.col("user_age") / 10) * 10).cast("int")
     return (w.withColumn("age_band", band).groupBy("user_gender", "age_band")
-            .agg(REVENUE, F.countDistinct("user_id").alias("buyers"), ORDERS))
+            .agg(_revenue(), F.countDistinct("user_id").alias("buyers"), _orders()))
 
 
 def user_order_summary(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
     w = wide_rows(spark, root, tz).where(F.col("user_id").isNotNull())
     return w.groupBy("user_id").agg(
-        ORDERS, F.count(F.lit(1)).alias("lines"), UNITS, REVENUE,
+        _orders(), F.count(F.lit(1)).alias("lines"), _units(), _revenue(),
         F.min("create_time").alias("first_order_time"), F.max("create_time").alias("last_order_time"),
         F.countDistinct("sku_id").alias("distinct_skus"))
 
@@ -72,7 +79,7 @@ def payment_conversion_by_province(spark: SparkSession, root: str, tz: str = DEF
     paid = build_payment_wide(spark, root, tz).select("order_id").distinct().withColumn("_paid", F.lit(True))
     j = w.join(paid, "order_id", "left").withColumn("_paid", F.coalesce(F.col("_paid"), F.lit(False)))
     agg = j.groupBy("day", "province_id").agg(
-        ORDERS,
+        _orders(),
         F.countDistinct(F.when(F.col("_paid"), F.col("order_id"))).alias("paid_orders"),
         F.coalesce(F.sum(F.when(F.col("_paid"), F.col("split_total_amount"))),
                    F.lit(0).cast("decimal(26,2)")).alias("paid_revenue"))
