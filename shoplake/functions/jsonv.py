@@ -57,6 +57,11 @@ def integer_of(value: Column) -> Column:
     return F.when(is_integer(value), F.try_variant_get(value, "$", "bigint"))
 
 
+def text_at(doc: Column, path: str) -> Column:
+    """The value at a path as text (strings unquoted), in one lookup."""
+    return F.try_variant_get(doc, path, "string")
+
+
 def text_of(value: Column) -> Column:
     """Strings unquoted, other JSON values as their JSON text, JSON null as null.
 

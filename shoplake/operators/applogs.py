@@ -46,29 +46,29 @@ def parse_app_logs(raw: DataFrame) -> DataFrame:
         reason.alias("reason"),
         mid.alias("mid"),
         J.integer_of(ts_v).alias("ts"),
-        J.text_of(J.field(d, "$.common.is_new")).alias("is_new"),
-        J.text_of(J.field(d, "$.common.vc")).alias("vc"),
-        J.text_of(J.field(d, "$.common.ch")).alias("ch"),
-        J.text_of(J.field(d, "$.common.ar")).alias("ar"),
+        J.text_at(d, "$.common.is_new").alias("is_new"),
+        J.text_at(d, "$.common.vc").alias("vc"),
+        J.text_at(d, "$.common.ch").alias("ch"),
+        J.text_at(d, "$.common.ar").alias("ar"),
         J.string_of(J.field(d, "$.common.uid")).alias("uid"),
         has_start.alias("has_start"),
         has_page.alias("has_page"),
-        J.text_of(J.field(d, "$.page.page_id")).alias("page_id"),
-        J.text_of(J.field(d, "$.page.last_page_id")).alias("last_page_id"),
+        J.text_at(d, "$.page.page_id").alias("page_id"),
+        J.text_at(d, "$.page.last_page_id").alias("last_page_id"),
         J.integer_of(J.field(d, "$.page.during_time")).alias("during_time"),
-        J.text_of(J.field(d, "$.page.item")).alias("page_item"),
+        J.text_at(d, "$.page.item").alias("page_item"),
         F.transform(F.try_variant_get(d, "$.displays", "array<variant>"), _display_fields).alias("displays"),
-        J.text_of(J.field(d, "$.start.entry")).alias("start_entry"),
+        J.text_at(d, "$.start.entry").alias("start_entry"),
         J.integer_of(J.field(d, "$.start.loading_time")).alias("loading_time"),
         J.is_object(J.field(d, "$.err")).alias("has_err"),
         J.integer_of(J.field(d, "$.err.error_code")).alias("error_code"),
-        J.text_of(J.field(d, "$.err.msg")).alias("error_msg"),
+        J.text_at(d, "$.err.msg").alias("error_msg"),
     )
 
 
 def _display_fields(elem: Column) -> Column:
-    return F.struct(J.text_of(J.field(elem, "$.item")).alias("item"),
-                    J.text_of(J.field(elem, "$.display_type")).alias("display_type"))
+    return F.struct(J.text_at(elem, "$.item").alias("item"),
+                    J.text_at(elem, "$.display_type").alias("display_type"))
 
 
 def rejected_logs(parsed: DataFrame) -> DataFrame:

@@ -37,11 +37,11 @@ def parse_changes(raw: DataFrame) -> DataFrame:
     reason = (F.when(d.isNull(), F.lit("not_json"))
               .when(F.coalesce(table, F.lit("")) == "", F.lit("no_table"))
               .when(F.coalesce(F.size(data_v), F.lit(0)) <= 0, F.lit("no_data")))
-    type_raw = J.text_of(J.field(d, "$.type"))
+    type_raw = J.text_at(d, "$.type")
     return parsed.select(
         "seq", "landed_at", "line",
         reason.alias("reason"),
-        J.text_of(J.field(d, "$.database")).alias("database"),
+        J.text_at(d, "$.database").alias("database"),
         table.alias("source_table"),
         type_raw.alias("type"),
         normalize_change_type(type_raw).alias("op"),

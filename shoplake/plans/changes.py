@@ -14,8 +14,10 @@ from shoplake.sources.tables import DB_CHANGES, ROUTING_RULES, read_db_changes,
 
 
 def parsed_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Each distinct message parsed once."""
-    return C.parse_changes(C.distinct_messages(read_db_changes(spark, root)))
+    """Each distinct message parsed once, with its reject reason, as a layer."""
+    def build() -> DataFrame:
+        return C.parse_changes(C.distinct_messages(read_db_changes(spark, root)))
+    return layer(spark, root, "parsed_changes", (DB_CHANGES,), build)
 
 
 def rules(spark: SparkSession, root: str) -> DataFrame:

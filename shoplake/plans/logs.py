@@ -17,14 +17,19 @@ from shoplake.sources.tables import LOG_LINES, read_log_lines
 
 
 def parsed_logs(spark: SparkSession, root: str) -> DataFrame:
-    return applogs.parse_app_logs(read_log_lines(spark, root))
+    """Every log line parsed once, with its reject reason, as a layer.
+
+    Materializing the parsed columns also keeps the validity filter from being
+    pushed below the parse, where it would re-parse each line per condition.
+    """
+    def build() -> DataFrame:
+        return applogs.parse_app_logs(read_log_lines(spark, root))
+    return layer(spark, root, "parsed_logs", (LOG_LINES,), build)
 
 
 def valid_log_rows(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Valid logs with their local day, flags as sent; parsed once, as a layer."""
-    def build() -> DataFrame:
-        return applogs.valid_logs(parsed_logs(spark, root), tz).drop("line", "reason")
-    return layer(spark, root, "valid_logs", (LOG_LINES,), build, (tz,))
+    """Valid logs with their local day, flags as sent."""
+    return applogs.valid_logs(parsed_logs(spark, root), tz).drop("line", "reason")
 
 
 def page_views(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:

@@ -27,8 +27,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than cores over all cores before parsing.
+
+    A large input already has a split per file block and is left alone; a single
+    small file (one row group) would otherwise parse all its JSON in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, LOG_LINES).select("seq", "landed_at", "line")
+    return spread_small_scan(read_table(spark, root, LOG_LINES).select("seq", "landed_at", "line"))
 
 
 def read_db_changes(spark: SparkSession, root: str) -> DataFrame:
