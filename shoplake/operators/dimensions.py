@@ -32,6 +32,27 @@ def _cells(changes: DataFrame) -> DataFrame:
                           F.explode("data").alias("col", "value"))
 
 
+CELL_COLUMNS = ["sink_table", "pk", "col", "value", "col_seq", "col_op"]
+
+
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """Latest value per (table, key, column): the one with the highest seq.
+
+    Cells are (sink_table, pk, col, value, col_seq, col_op). Merging the
+    current cells with a batch's new cells is the dimension upsert; merging is
+    idempotent, so a replayed batch leaves the cells unchanged.
+    """
+    return (cells.groupBy("sink_table", "pk", "col")
+            .agg(F.max_by(F.struct("value", "col_op"), "col_seq").alias("_v"), F.max("col_seq").alias("col_seq"))
+            .select("sink_table", "pk", "col", F.col("_v.value").alias("value"), "col_seq",
+                    F.col("_v.col_op").alias("col_op")))
+
+
+def change_cells(changes: DataFrame) -> DataFrame:
+    return _cells(changes).select("sink_table", "pk", "col", "value", F.col("seq").alias("col_seq"),
+                                  F.col("op").alias("col_op"))
+
+
 def upsert_dimensions(changes: DataFrame, remove_deleted: bool = False) -> DataFrame:
     """Current row per (sink_table, pk), with ``last_seq`` the highest seq applied.
 
@@ -39,10 +60,12 @@ def upsert_dimensions(changes: DataFrame, remove_deleted: bool = False) -> DataF
     otherwise a delete is applied like an update. Replaying an older change can
     never undo a newer one, since every column takes its highest-seq value.
     """
-    latest = (_cells(changes).groupBy("sink_table", "pk", "col")
-              .agg(F.max_by("value", "seq").alias("value"),
-                   F.max("seq").alias("col_seq"),
-                   F.max_by("op", "seq").alias("col_op")))
+    return rows_from_cells(merge_cells(change_cells(changes)), remove_deleted)
+
+
+def rows_from_cells(latest: DataFrame, remove_deleted: bool = False) -> DataFrame:
+    """Dimension rows from merged cells; every change carries the key column,
+    so the key cell's seq and operation are the row's latest."""
     rows = (latest.groupBy("sink_table", "pk")
             .agg(F.map_from_entries(F.collect_list(F.struct("col", "value"))).alias("row"),
                  F.max("col_seq").alias("last_seq"),
