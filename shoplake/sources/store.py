@@ -48,3 +48,18 @@ def latest(spark: SparkSession, root: str, before: int | None = None) -> DataFra
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/v={version}")
+
+
+def merge_by_key(spark: SparkSession, root: str, updates: DataFrame, key: str, version: int) -> DataFrame:
+    """Merge ``updates`` into the versioned table at ``root`` by ``key``: rows
+    with a new key are inserted, rows with a present key replace it.
+
+    The merge is an anti-join of the current version with the update keys plus
+    the updates (copies of one key collapse to one row), written as ``version``;
+    merging the same batch again gives the same table.
+    """
+    fresh = updates.dropDuplicates([key])
+    current = latest(spark, root, before=version)
+    merged = fresh if current is None else current.join(fresh.select(key), key, "left_anti").unionByName(fresh)
+    write_version(merged, root, version)
+    return spark.read.parquet(f"{root}/v={version}")
