@@ -254,3 +254,85 @@ CHANGE_ORACLES = {
     "unpaid_orders": UNPAID_ORDERS_SQL,
     "payment_latency_stats": PAYMENT_LATENCY_STATS_SQL,
 }
+
+UNJOINED_ORDER_LINES_SQL = ORDER_WIDE_PRELUDE + r"""
+, dd AS (SELECT DISTINCT * FROM d)
+, near AS (
+  SELECT dd.seq, min(abs(dd.create_ms - o.create_ms)) AS best, bool_or(abs(dd.create_ms - o.create_ms) <= 5) AS hit,
+         arg_min(dd.create_ms - o.create_ms, abs(dd.create_ms - o.create_ms)) AS gap, count(o.id) AS n_orders
+  FROM dd LEFT JOIN o ON o.id = dd.order_id GROUP BY dd.seq
+)
+SELECT dd.seq, dd.id AS detail_id, dd.order_id,
+  CASE WHEN n.n_orders = 0 THEN 'no_order' WHEN dd.create_ms IS NULL THEN 'bad_time' ELSE 'time' END AS reason,
+  CASE WHEN n.n_orders > 0 AND dd.create_ms IS NOT NULL THEN n.gap END AS gap_ms
+FROM dd JOIN near n USING (seq) WHERE NOT coalesce(n.hit, false)
+"""
+
+ORDER_AMOUNT_RECONCILIATION_SQL = ORDER_WIDE_PRELUDE + r"""
+, fo AS (SELECT id AS order_id, arg_min(total_amount, seq) AS total_amount, arg_min(feight_fee, seq) AS feight_fee
+         FROM o WHERE id IS NOT NULL GROUP BY id)
+, fl AS (SELECT id, arg_min(order_id, seq) AS order_id, arg_min(split_total_amount, seq) AS amt
+         FROM d WHERE id IS NOT NULL GROUP BY id)
+, per AS (SELECT order_id, count(*) AS n_lines, sum(coalesce(amt, 0)) AS total FROM fl GROUP BY order_id)
+, j AS (SELECT fo.order_id, coalesce(per.n_lines, 0) AS n_lines, CAST(coalesce(per.total, 0) AS DECIMAL(18,2)) AS lines_total,
+               CAST(fo.total_amount - fo.feight_fee AS DECIMAL(18,2)) AS expected
+        FROM fo LEFT JOIN per USING (order_id))
+SELECT order_id, n_lines, lines_total, expected, CAST(lines_total - expected AS DECIMAL(18,2)) AS diff
+FROM j WHERE n_lines = 0 OR lines_total IS DISTINCT FROM expected
+"""
+
+SALES_BY_USER_DEMOGRAPHICS_SQL = ORDER_WIDE_PRELUDE + r"""
+SELECT user_gender, CAST(floor(user_age / 10) * 10 AS INTEGER) AS age_band, sum(split_total_amount) AS revenue,
+  count(DISTINCT user_id) AS buyers, count(DISTINCT order_id) AS orders
+FROM wd GROUP BY 1, 2
+"""
+
+PAYMENT_CONVERSION_BY_PROVINCE_SQL = ORDER_WIDE_PRELUDE + r"""
+, paid AS (SELECT DISTINCT p.order_id FROM p JOIN wide w ON w.order_id = p.order_id
+           AND w.create_ms BETWEEN p.callback_ms - 1800000 AND p.callback_ms WHERE p.callback_ms IS NOT NULL)
+, j AS (SELECT wd.*, paid.order_id IS NOT NULL AS is_paid FROM wd LEFT JOIN paid USING (order_id))
+SELECT day, province_id, count(DISTINCT order_id) AS orders,
+  count(DISTINCT CASE WHEN is_paid THEN order_id END) AS paid_orders,
+  count(DISTINCT CASE WHEN is_paid THEN order_id END) / count(DISTINCT order_id) AS paid_share,
+  coalesce(sum(CASE WHEN is_paid THEN split_total_amount END), 0) AS paid_revenue
+FROM j GROUP BY day, province_id
+"""
+
+DIMENSION_LOOKUP_MISSES_SQL = ORDER_WIDE_PRELUDE + r"""
+, flags AS (
+  SELECT day, 'user' AS dimension, user_id IS NOT NULL AND user_gender IS NULL AND user_age IS NULL AS miss FROM wd
+  UNION ALL SELECT day, 'province', province_id IS NOT NULL AND province_name IS NULL AND province_area_code IS NULL
+    AND province_iso_code IS NULL AND province_3166_2_code IS NULL FROM wd
+  UNION ALL SELECT day, 'sku', sku_id IS NOT NULL AND spu_id IS NULL AND tm_id IS NULL AND category3_id IS NULL FROM wd
+  UNION ALL SELECT day, 'spu', spu_id IS NOT NULL AND spu_name IS NULL FROM wd
+  UNION ALL SELECT day, 'trademark', tm_id IS NOT NULL AND tm_name IS NULL FROM wd
+  UNION ALL SELECT day, 'category', category3_id IS NOT NULL AND category3_name IS NULL FROM wd
+)
+SELECT day, dimension, count(*) AS lines, count(*) FILTER (WHERE miss) AS misses FROM flags GROUP BY day, dimension
+"""
+
+CART_TO_ORDER_CONVERSION_SQL = ORDER_WIDE_PRELUDE + r"""
+, carts AS (
+  SELECT seq, json_extract_string(j, '$.data.user_id') AS u, json_extract_string(j, '$.data.sku_id') AS s,
+         epoch_ms(try_strptime(json_extract_string(j, '$.data.create_time'), '%Y-%m-%d %H:%M:%S')) - 28800000 AS t
+  FROM ins WHERE tbl = 'cart_info' AND sink_table = 'dwd_cart_info'
+), ou AS (SELECT id, arg_min(user_id, seq) AS user_id FROM o WHERE id IS NOT NULL GROUP BY id)
+, buys AS (SELECT CAST(ou.user_id AS VARCHAR) AS u, CAST(d.sku_id AS VARCHAR) AS s, d.create_ms AS t
+           FROM d JOIN ou ON ou.id = d.order_id)
+, marked AS (
+  SELECT c.seq, DATE '1970-01-01' + CAST((c.t + 28800000) // 86400000 AS INTEGER) AS day,
+    EXISTS (SELECT 1 FROM buys b WHERE b.u = c.u AND b.s = c.s AND b.t BETWEEN c.t AND c.t + 3 * 86400000) AS conv
+  FROM carts c
+)
+SELECT day, count(*) AS carts, count(*) FILTER (WHERE conv) AS converted, count(*) FILTER (WHERE conv) / count(*) AS rate
+FROM marked GROUP BY day
+"""
+
+CHANGE_ORACLES.update({
+    "unjoined_order_lines": UNJOINED_ORDER_LINES_SQL,
+    "order_amount_reconciliation": ORDER_AMOUNT_RECONCILIATION_SQL,
+    "sales_by_user_demographics": SALES_BY_USER_DEMOGRAPHICS_SQL,
+    "payment_conversion_by_province": PAYMENT_CONVERSION_BY_PROVINCE_SQL,
+    "dimension_lookup_misses": DIMENSION_LOOKUP_MISSES_SQL,
+    "cart_to_order_conversion": CART_TO_ORDER_CONVERSION_SQL,
+})
