@@ -121,3 +121,22 @@ def dimension_view(dims: DataFrame, table: str, columns: dict[str, str]) -> Data
     return (dims.where(F.col("sink_table") == table)
             .select(F.col("pk").alias("id"),
                     *[F.try_element_at(F.col("row"), F.lit(src)).alias(out) for out, src in columns.items()]))
+
+
+def lookup_by_columns(facts: DataFrame, dim: DataFrame, on: dict[str, str], order_by: str,
+                      columns: list[str]) -> DataFrame:
+    """Enrich ``facts`` from the first ``dim`` row (least ``order_by``) matching all
+    equality conditions ``{fact_column: dim_column}``; a miss gives nulls.
+
+    The dimension is first reduced to one row per condition key with a partial
+    aggregate, so the left join can never multiply fact rows.
+    """
+    keys = list(on.values())
+    first = (dim.groupBy(*keys)
+             .agg(F.min_by(F.struct(*columns), F.col(order_by)).alias("_first"))
+             .select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_first.*"))
+    cond = None
+    for fact_col, dim_col in on.items():
+        c = facts[fact_col].cast("string") == first[f"_k_{dim_col}"].cast("string")
+        cond = c if cond is None else cond & c
+    return facts.join(first, cond, "left").drop(*[f"_k_{k}" for k in keys])

@@ -91,3 +91,9 @@ def load_routing_rules(rules: DataFrame) -> DataFrame:
     if len(rows) > MAX_RULES:
         raise RuleSetError(f"more than {MAX_RULES} rules")
     return spark.createDataFrame(normalize_rules(rows), NORMALIZED_RULE_SCHEMA)
+
+
+def read_rules_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    """The rule table from a relational database, in the same layout as the file form."""
+    return spark.read.jdbc(url, table, properties=properties or {}).select(
+        "source_table", "operate_type", "sink_type", "sink_table", "sink_columns", "sink_pk", "sink_extend")

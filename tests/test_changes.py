@@ -88,3 +88,10 @@ def test_dimension_definitions(spark):
                            ("a", "update", "hbase", "dim_y", None, None, None)])
     got = [tuple(r) for r in D.dimension_definitions(rules).collect()]
     assert got == [("dim_x", "code", None, None)]
+
+
+def test_lookup_takes_first_match(spark):
+    facts = spark.createDataFrame([(1, "a"), (2, "b"), (3, "z")], "id bigint, code string")
+    dim = spark.createDataFrame([("10", "a", "x"), ("5", "a", "y"), ("7", "b", "w")], "pk string, code string, v string")
+    got = sorted(tuple(r) for r in D.lookup_by_columns(facts, dim, {"code": "code"}, "pk", ["pk", "v"]).collect())
+    assert got == [(1, "a", "10", "x"), (2, "b", "7", "w"), (3, "z", None, None)]
