@@ -81,28 +81,31 @@ def conversion_funnel_daily(spark: SparkSession, root: str, tz: str = DEFAULT_TZ
                             steps: list[str] | None = None) -> DataFrame:
     """Devices per local day reaching each step of an ordered page sequence.
 
-    Each step's earliest reach is the first row of that step's page after the
-    previous step's reach, in (ts, seq) order: a chain of whole-partition
-    minima over one (device, day) partitioning, so one shuffle.
+    A step's earliest reach is the device's first row of that step's page after
+    its reach of the previous step, in (ts, seq) order. Each step is a partial
+    aggregate over that page's rows only, joined to the previous step's one row
+    per (device, day), so no device's rows are gathered in one task.
     """
     steps = steps or FUNNEL_STEPS
-    pages = L.page_views(spark, root, tz).withColumn("_pos", F.struct("ts", "seq"))
-    w = Window.partitionBy("mid", "day")
+    pages = L.page_views(spark, root, tz).select("mid", "day", "page_id", F.struct("ts", "seq").alias("_pos"))
+    reached = []
     prev = None
     for i, page in enumerate(steps, start=1):
-        cond = F.col("page_id") == page
+        rows = pages.where(F.col("page_id") == page)
         if prev is not None:
-            cond = cond & (F.col("_pos") > F.col(prev))
-        pages = pages.withColumn(f"_s{i}", F.min(F.when(cond, F.col("_pos"))).over(w))
-        prev = f"_s{i}"
-    reached = pages.groupBy("mid", "day").agg(*[F.max(F.col(f"_s{i}").isNotNull().cast("int")).alias(f"_r{i}")
-                                                for i in range(1, len(steps) + 1)])
-    pairs = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(p).alias("page_id"), F.col(f"_r{i}").alias("hit"))
-                      for i, p in enumerate(steps, start=1)])
-    return (reached.select("day", F.explode(pairs).alias("_p"))
-            .groupBy("day", F.col("_p.step").alias("step"), F.col("_p.page_id").alias("page_id"))
-            .agg(F.sum("_p.hit").cast("long").alias("devices"))
-            .select("day", F.col("step").cast("int"), "page_id", "devices"))
+            rows = rows.join(prev.withColumnRenamed("_at", "_prev"), ["mid", "day"]).where(F.col("_pos") > F.col("_prev"))
+        prev = rows.groupBy("mid", "day").agg(F.min("_pos").alias("_at"))
+        reached.append(prev.groupBy("day").agg(F.count(F.lit(1)).alias("devices")).withColumn("step", F.lit(i)))
+    counts = reached[0]
+    for r in reached[1:]:
+        counts = counts.unionByName(r)
+    grid = pages.select("day").distinct().select(
+        "day", F.explode(F.array(*[F.struct(F.lit(i).alias("step"), F.lit(p).alias("page_id"))
+                                   for i, p in enumerate(steps, start=1)])).alias("_s"))
+    return (grid.select("day", F.col("_s.step").alias("step"), F.col("_s.page_id").alias("page_id"))
+            .join(counts, ["day", "step"], "left")
+            .select("day", F.col("step").cast("int"), "page_id",
+                    F.coalesce(F.col("devices"), F.lit(0)).cast("long").alias("devices")))
 
 
 def display_impressions(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -197,11 +200,20 @@ def late_log_rows(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, delay_ms
 
 
 def redelivered_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Message texts delivered at two or more distinct offsets, per topic."""
+    """Message texts delivered at two or more distinct offsets, per topic.
+
+    Lines can be several KB, so a first pass groups 64-bit hashes of the text
+    (a narrow shuffle) to find candidate texts; only rows of candidates are then
+    grouped by their exact text. Equal texts always share a hash, and a hash
+    collision only adds a candidate that the exact pass discards.
+    """
     def per_topic(df: DataFrame, topic: str) -> DataFrame:
-        return df.select(F.lit(topic).alias("topic"), "seq", "landed_at", "line")
+        return df.select(F.lit(topic).alias("topic"), "seq", "landed_at", "line",
+                         F.xxhash64("line").alias("_h"))
     both = per_topic(read_log_lines(spark, root), "log").unionByName(per_topic(read_db_changes(spark, root), "change"))
-    agg = both.groupBy("topic", "line").agg(
+    candidates = (both.groupBy("topic", "_h").agg(F.countDistinct("seq").alias("_n"))
+                  .where(F.col("_n") >= 2).select("topic", "_h"))
+    agg = both.join(candidates, ["topic", "_h"], "left_semi").groupBy("topic", "line").agg(
         F.min("seq").alias("first_seq"), F.countDistinct("seq").alias("deliveries"),
         (F.unix_millis(F.max("landed_at")) - F.unix_millis(F.min("landed_at"))).alias("spread_ms"))
     return agg.where(F.col("deliveries") >= 2).select("topic", "first_seq", "deliveries", "spread_ms", "line")
