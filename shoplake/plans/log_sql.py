@@ -174,7 +174,7 @@ SELECT day, error_code, vc, count(*) AS errors, count(DISTINCT mid) AS devices,
 """
 
 ARRIVAL_LAG_REPORT_SQL = VALID_LOGS_PRELUDE + r"""
-, l AS (SELECT *, epoch_ms(landed_at::TIMESTAMP) - ts AS lag_ms FROM valid)
+, l AS (SELECT *, epoch_ms(landed_at) - ts AS lag_ms FROM valid)
 SELECT strftime(epoch_ms(((ts + 28800000) // 3600000) * 3600000), '%Y-%m-%d %H:%M:%S') AS hour,
        count(*) AS logs, max(lag_ms) AS max_lag_ms,
        count(*) FILTER (WHERE lag_ms > 2000) AS over_2s, count(*) FILTER (WHERE lag_ms > 60000) AS over_1min,
@@ -184,7 +184,7 @@ FROM l GROUP BY 1
 
 LATE_LOG_ROWS_SQL = VALID_LOGS_PRELUDE + r"""
 , m AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM valid)
-SELECT seq, mid, ts, prior - ts AS lag_ms, epoch_ms(landed_at::TIMESTAMP) - ts AS landed_lag_ms
+SELECT seq, mid, ts, prior - ts AS lag_ms, epoch_ms(landed_at) - ts AS landed_lag_ms
 FROM m WHERE ts < prior - 2000
 """
 
@@ -202,7 +202,7 @@ WITH t AS (
   UNION ALL SELECT 'change', seq, landed_at, line FROM db_changes
 )
 SELECT topic, min(seq) AS first_seq, count(DISTINCT seq) AS deliveries,
-       epoch_ms(max(landed_at)::TIMESTAMP) - epoch_ms(min(landed_at)::TIMESTAMP) AS spread_ms, line
+       epoch_ms(max(landed_at)) - epoch_ms(min(landed_at)) AS spread_ms, line
 FROM t GROUP BY topic, line HAVING count(DISTINCT seq) >= 2
 """
 
