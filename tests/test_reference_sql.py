@@ -5,7 +5,7 @@ import decimal
 import duckdb
 import pytest
 
-from shoplake.plans import change_sql, log_reports, log_sql, logs, order_reports, orders, changes
+from shoplake.plans import change_sql, changes, log_reports, log_sql, logs, mixed_sql, order_reports, orders
 
 JOBS = {}
 for module in (logs, log_reports, changes, orders, order_reports):
@@ -13,7 +13,7 @@ for module in (logs, log_reports, changes, orders, order_reports):
         if not name.startswith("_"):
             JOBS.setdefault(name, getattr(module, name))
 
-ORACLES = {**log_sql.LOG_ORACLES, **change_sql.CHANGE_ORACLES}
+ORACLES = {**log_sql.LOG_ORACLES, **change_sql.CHANGE_ORACLES, **mixed_sql.MIXED_ORACLES}
 
 
 def _norm(v):
