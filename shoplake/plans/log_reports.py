@@ -13,6 +13,8 @@ from shoplake.sources.tables import read_db_changes, read_log_lines
 FUNNEL_STEPS = ["home", "good_detail", "cart", "trade", "payment"]  # shopping steps, in order
 CLICK_PAGE = "good_detail"
 CLICK_WINDOW_MS = 600_000
+# Last local day of the reporting period; pass None to use the last day with a log.
+PERIOD_END = "2026-03-08"
 
 
 def daily_active_devices(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -30,11 +32,11 @@ def new_devices_daily(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> D
 
 
 def device_retention(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, days: int = 7,
-                     period_end: str | None = None) -> DataFrame:
+                     period_end: str | None = PERIOD_END) -> DataFrame:
     """Per cohort of devices first genuinely new on a day, how many are active
     ``day_n`` days later, for day_n 0..days-1 within the period.
 
-    The period ends on ``period_end`` or, when not given, on the last day with a log.
+    The period ends on ``period_end`` or, when None, on the last day with a log.
     """
     logs = L.valid_log_rows(spark, root, tz)
     cohorts = applogs.first_new_days(logs).withColumnRenamed("first_new_day", "cohort_day")

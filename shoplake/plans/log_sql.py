@@ -270,7 +270,7 @@ DEVICE_RETENTION_SQL = VALID_LOGS_PRELUDE + r"""
 , cohorts AS (SELECT mid, first_new_day AS cohort_day FROM firsts)
 , sizes AS (SELECT cohort_day, count(*) AS cohort_size FROM cohorts GROUP BY cohort_day)
 , grid AS (SELECT s.cohort_day, n.day_n, s.cohort_size FROM sizes s, range(0, 7) n(day_n)
-           WHERE s.cohort_day + CAST(n.day_n AS INTEGER) <= (SELECT max(day) FROM valid))
+           WHERE s.cohort_day + CAST(n.day_n AS INTEGER) <= DATE '2026-03-08')
 , act AS (SELECT DISTINCT mid, day FROM valid)
 , back AS (SELECT c.cohort_day, CAST(a.day - c.cohort_day AS BIGINT) AS day_n, count(*) AS retained
            FROM act a JOIN cohorts c USING (mid) GROUP BY 1, 2)

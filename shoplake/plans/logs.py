@@ -23,7 +23,9 @@ def parsed_logs(spark: SparkSession, root: str) -> DataFrame:
     pushed below the parse, where it would re-parse each line per condition.
     """
     def build() -> DataFrame:
-        return applogs.parse_app_logs(read_log_lines(spark, root))
+        parsed = applogs.parse_app_logs(read_log_lines(spark, root))
+        # only quarantined lines need their raw text; valid ones are fully parsed
+        return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
     return layer(spark, root, "parsed_logs", (LOG_LINES,), build)
 
 
