@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from shoplake.functions import jsonv as J
 from shoplake.functions.localtime import DEFAULT_TZ, local_day
 
+# Displayed items as read from a log: the fields of each element, as text. A typed
+# read keeps the parse inside generated code (no per-element lambda).
+DISPLAY_TYPE = "array<struct<item:string,display_type:string>>"
 # Reasons a log line is quarantined, in the order they are tested.
 LOG_REJECT_REASONS = ("not_json", "no_common", "no_mid", "no_ts", "no_body")
 
@@ -57,7 +60,7 @@ def parse_app_logs(raw: DataFrame) -> DataFrame:
         J.text_at(d, "$.page.last_page_id").alias("last_page_id"),
         J.integer_of(J.field(d, "$.page.during_time")).alias("during_time"),
         J.text_at(d, "$.page.item").alias("page_item"),
-        F.transform(F.try_variant_get(d, "$.displays", "array<variant>"), _display_fields).alias("displays"),
+        F.try_variant_get(d, "$.displays", DISPLAY_TYPE).alias("displays"),
         J.text_at(d, "$.start.entry").alias("start_entry"),
         J.integer_of(J.field(d, "$.start.loading_time")).alias("loading_time"),
         J.is_object(J.field(d, "$.err")).alias("has_err"),
@@ -66,11 +69,6 @@ def parse_app_logs(raw: DataFrame) -> DataFrame:
     )
 
 
-def _display_fields(elem: Column) -> Column:
-    return F.struct(J.text_at(elem, "$.item").alias("item"),
-                    J.text_at(elem, "$.display_type").alias("display_type"))
-
-
 def rejected_logs(parsed: DataFrame) -> DataFrame:
     """Quarantine: one row per invalid line with its first failing reason."""
     return parsed.where(F.col("reason").isNotNull()).select("seq", "reason", "line")
