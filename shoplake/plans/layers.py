@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.session import scratch_path
+from shoplake.sources import store
 from shoplake.sources.tables import table_path
 
 _LOCK = threading.RLock()
@@ -41,7 +42,7 @@ def layer(spark: SparkSession, root: str, name: str, inputs: tuple[str, ...],
            _fingerprint(root, inputs))
     with _LOCK:
         path = _BUILT.get(key)
-        if path is None or not os.path.exists(path.replace("file:", "", 1)):
+        if path is None or not store.exists(spark, os.path.join(path, "_SUCCESS")):
             path = scratch_path(spark, f"layer-{name}")
             build().write.mode("errorifexists").parquet(path)
             _BUILT[key] = path
