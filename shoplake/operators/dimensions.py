@@ -75,28 +75,65 @@ def rows_from_cells(latest: DataFrame, remove_deleted: bool = False) -> DataFram
     return rows.select(*DIMENSION_COLUMNS)
 
 
-def dimension_history(changes: DataFrame) -> DataFrame:
+HISTORY_BUCKET = 1 << 20
+
+
+def _next_in_key(rows: DataFrame, keys: list[str], bucket: int) -> DataFrame:
+    """Add ``next_seq``: the key's next ``seq``, by a two-level scan over seq buckets.
+
+    Inside a (key, bucket) a ``lead`` finds the next seq; the last row of a bucket
+    takes the least seq of the key's next non-empty bucket from a per-bucket
+    table, whose size is bounded by the buckets, not by the rows.
+    """
+    b = rows.withColumn("_b", F.floor(F.col("seq") / F.lit(bucket)))
+    inner = Window.partitionBy(*keys, "_b").orderBy("seq")
+    b = b.withColumn("_lead", F.lead("seq").over(inner))
+    firsts = b.groupBy(*keys, "_b").agg(F.min("seq").alias("_first"))
+    later = Window.partitionBy(*keys).orderBy("_b")
+    firsts = firsts.select(*keys, "_b", F.lead("_first").over(later).alias("_next_bucket"))
+    return (b.join(firsts, [*keys, "_b"], "inner")
+            .withColumn("next_seq", F.coalesce("_lead", "_next_bucket"))
+            .drop("_b", "_lead", "_next_bucket"))
+
+
+def _last_so_far(rows: DataFrame, keys: list[str], value: str, bucket: int, out: str) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` at or before each row in (seq, _grid)
+    order per key, by the same two-level scan (carry from earlier buckets)."""
+    b = rows.withColumn("_b", F.floor(F.col("seq") / F.lit(bucket)))
+    inner = (Window.partitionBy(*keys, "_b").orderBy("seq", "_grid")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    b = b.withColumn("_in", F.last(value, ignorenulls=True).over(inner))
+    ends = b.where(F.col(value).isNotNull()).groupBy(*keys, "_b").agg(
+        F.max_by(value, "seq").alias("_end"))
+    buckets = b.select(*keys, "_b").distinct().join(ends, [*keys, "_b"], "left")
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = buckets.select(*keys, "_b", F.last("_end", ignorenulls=True).over(before).alias("_carry"))
+    return (b.join(carried, [*keys, "_b"], "left")
+            .withColumn(out, F.coalesce("_in", "_carry"))
+            .drop("_b", "_in", "_carry"))
+
+
+def dimension_history(changes: DataFrame, bucket: int = HISTORY_BUCKET) -> DataFrame:
     """Every version of every dimension row, current from ``valid_from_seq``
     until the key's next change (``valid_to_seq``, null for the current one).
 
     Each version's row is rebuilt per column as the latest value at or before it:
-    the key's changes are crossed only with the key's own column names, then an
-    ordered ``last`` per (key, column) carries values forward.
+    the key's changes are crossed only with the key's own column names, then the
+    last value per (key, column) is carried forward. Both scans run per seq
+    bucket with a small carry table, so a key changed very often is spread over
+    many tasks.
     """
-    versions = changes.select("sink_table", "pk", "seq", "op").distinct()
-    key = Window.partitionBy("sink_table", "pk").orderBy("seq")
-    versions = versions.withColumn("valid_to_seq", F.lead("seq").over(key))
+    keys = ["sink_table", "pk"]
+    versions = _next_in_key(changes.select("sink_table", "pk", "seq", "op").distinct(), keys, bucket)
+    versions = versions.withColumnRenamed("next_seq", "valid_to_seq")
     cells = _cells(changes).select("sink_table", "pk", "col", "seq",
                                    F.struct(F.col("value").alias("v")).alias("_val"))
     names = cells.select("sink_table", "pk", "col").distinct()
-    grid = (versions.select("sink_table", "pk", "seq").join(names, ["sink_table", "pk"])
+    grid = (versions.select("sink_table", "pk", "seq").join(names, keys)
             .select("sink_table", "pk", "col", "seq", F.lit(None).cast("struct<v:string>").alias("_val"),
                     F.lit(1).alias("_grid")))
     events = cells.withColumn("_grid", F.lit(0))
-    w = (Window.partitionBy("sink_table", "pk", "col").orderBy("seq", "_grid")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    state = (events.unionByName(grid)
-             .withColumn("_cur", F.last("_val", ignorenulls=True).over(w))
+    state = (_last_so_far(events.unionByName(grid), [*keys, "col"], "_val", bucket, "_cur")
              .where((F.col("_grid") == 1) & F.col("_cur").isNotNull()))
     rows = (state.groupBy("sink_table", "pk", "seq")
             .agg(F.map_from_entries(F.collect_list(F.struct("col", F.col("_cur.v")))).alias("row")))

@@ -65,3 +65,25 @@ def running_count(rows: DataFrame, keys: Sequence[str], flag: str, bucket_ms: in
     return (within.join(offsets, [*keys, "_bucket"], "inner")
             .withColumn(out, (F.col("_off") + F.col("_in")).cast("long"))
             .drop("_bucket", "_in", "_off"))
+
+
+def count_ahead(rows: DataFrame, keys: Sequence[str], ts: str, flag: str, lower: int, upper: int,
+                out: str = "ahead") -> DataFrame:
+    """Add ``out``: how many rows of the same key with ``flag`` true have a ``ts``
+    in [ts + lower, ts + upper] (0 <= lower <= upper).
+
+    Rows are bucketed by ``floor(ts / upper)``; flagged rows also go, as copies,
+    to the previous bucket, so every partner of a row lies in the row's own
+    (key, bucket) partition and a range-framed sum counts them without pairs.
+    """
+    keys = list(keys)
+    width = max(upper, 1)
+    bucket = F.floor(F.col(ts) / F.lit(width))
+    copies = F.when(F.col(flag), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    spread = (rows.withColumn("_bucket", bucket)
+              .select("*", F.explode(copies).alias("_copy"))
+              .withColumn("_part", F.col("_bucket") - F.col("_copy")))
+    frame = Window.partitionBy(*keys, "_part").orderBy(F.col(ts)).rangeBetween(lower, upper)
+    hits = F.sum(F.when(F.col(flag), 1).otherwise(0)).over(frame)
+    return (spread.withColumn(out, hits).where(F.col("_copy") == 0)
+            .drop("_bucket", "_copy", "_part"))

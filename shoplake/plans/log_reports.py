@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.localtime import DEFAULT_TZ, local_hour_text
 from shoplake.operators import applogs, visits
+from shoplake.operators.ordering import count_ahead
 from shoplake.plans import logs as L
 from shoplake.sources.tables import read_db_changes, read_log_lines
 
@@ -121,7 +122,8 @@ def display_click_through(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
     """Displays followed by the same device opening that product within the window.
 
     Displays and detail-page opens are merged per (device, item) and a
-    range-framed sum over (ts, ts + window] counts opens ahead of each display.
+    range-framed count over (ts, ts + window], per time bucket, finds opens ahead
+    of each display.
     """
     logs = L.valid_log_rows(spark, root, tz)
     d = applogs.display_elements(logs).select("day", "mid", "item", "ts", F.lit(0).alias("_click"),
@@ -129,9 +131,9 @@ def display_click_through(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
     clicks = (logs.where((F.col("page_id") == CLICK_PAGE) & F.col("page_item").isNotNull())
               .select(F.lit(None).cast("date").alias("day"), "mid", F.col("page_item").alias("item"), "ts",
                       F.lit(1).alias("_click"), F.lit(0).alias("_disp")))
-    frame = Window.partitionBy("mid", "item").orderBy("ts").rangeBetween(1, window_ms)
-    merged = d.where(F.col("item").isNotNull()).unionByName(clicks)
-    flagged = (merged.withColumn("_ahead", F.sum("_click").over(frame)).where(F.col("_disp") == 1)
+    merged = d.where(F.col("item").isNotNull()).unionByName(clicks).withColumn("_is_click", F.col("_click") == 1)
+    flagged = (count_ahead(merged, ["mid", "item"], "ts", "_is_click", 1, window_ms, out="_ahead")
+               .where(F.col("_disp") == 1)
                .select("day", "item", (F.coalesce(F.col("_ahead"), F.lit(0)) > 0).cast("long").alias("_hit")))
     unmatchable = d.where(F.col("item").isNull()).select("day", "item", F.lit(0).cast("long").alias("_hit"))
     agg = flagged.unionByName(unmatchable).groupBy("day", "item").agg(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.localtime import DEFAULT_TZ, DAY_MS, local_day
 from shoplake.operators import orders as O
+from shoplake.operators.ordering import count_ahead
 from shoplake.plans import logs as L
 from shoplake.plans.changes import parsed_changes, routed
 from shoplake.plans.orders import build_payment_wide, facts, wide_rows
@@ -132,8 +133,9 @@ def payment_latency_stats(spark: SparkSession, root: str, tz: str = DEFAULT_TZ)
 def cart_to_order_conversion(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
                              horizon_days: int = 3) -> DataFrame:
     """Cart additions followed by an order line of the same product by the same
-    user within ``horizon_days``; a range-framed window per (user, product)
-    counts the purchases ahead of each cart, so no cart-purchase pairs are built."""
+    user within ``horizon_days``; a range-framed count per (user, product, time
+    bucket) finds the purchases ahead of each cart, so no cart-purchase pairs are
+    built and one busy user is spread over many tasks."""
     r = routed(spark, root)
     o, d, _ = facts(spark, root, tz)
     carts = O.carts(r, tz)
@@ -146,8 +148,8 @@ def cart_to_order_conversion(spark: SparkSession, root: str, tz: str = DEFAULT_T
     cart_rows = carts.select(F.col("user_id").alias("u"), F.col("sku_id").alias("s"), F.col("create_ms").alias("t"),
                              F.lit(0).alias("_buy"), F.col("seq").alias("_cart"))
     matchable = cart_rows.where(F.col("u").isNotNull() & F.col("s").isNotNull() & F.col("t").isNotNull())
-    frame = Window.partitionBy("u", "s").orderBy("t").rangeBetween(0, horizon_days * DAY_MS)
-    flagged = (matchable.unionByName(buys).withColumn("_ahead", F.sum("_buy").over(frame))
+    merged = matchable.unionByName(buys).withColumn("_is_buy", F.col("_buy") == 1)
+    flagged = (count_ahead(merged, ["u", "s"], "t", "_is_buy", 0, horizon_days * DAY_MS, out="_ahead")
                .where(F.col("_cart").isNotNull()).select("_cart", (F.col("_ahead") > 0).alias("converted")))
     all_carts = carts.select(F.col("seq").alias("_cart"), local_day(F.col("create_ms"), tz).alias("day"))
     j = all_carts.join(flagged, "_cart", "left")

@@ -95,3 +95,20 @@ def test_lookup_takes_first_match(spark):
     dim = spark.createDataFrame([("10", "a", "x"), ("5", "a", "y"), ("7", "b", "w")], "pk string, code string, v string")
     got = sorted(tuple(r) for r in D.lookup_by_columns(facts, dim, {"code": "code"}, "pk", ["pk", "v"]).collect())
     assert got == [(1, "a", "10", "x"), (2, "b", "7", "w"), (3, "z", None, None)]
+
+
+def test_history_across_seq_buckets(spark):
+    # versions of one key spread over many small seq buckets, with gaps: brute force agrees
+    import random
+    rnd = random.Random(5)
+    rows, seq, state, expected = [], 0, {}, []
+    for _ in range(60):
+        seq += rnd.choice([1, 2, 7, 40])
+        data = {"id": "1", rnd.choice("abc"): rnd.choice(["x", "y", None])}
+        rows.append(("dim", "1", seq, "update", data))
+        state.update(data)
+        expected.append((seq, dict(state)))
+    changes = spark.createDataFrame(rows, "sink_table string, pk string, seq bigint, op string, data map<string,string>")
+    got = sorted((r.valid_from_seq, r.valid_to_seq, dict(r.row)) for r in D.dimension_history(changes, bucket=8).collect())
+    want = [(s, expected[i + 1][0] if i + 1 < len(expected) else None, st) for i, (s, st) in enumerate(expected)]
+    assert got == want

@@ -118,3 +118,18 @@ def test_sessions_brute_force(spark):
             s = sessions[current[mid]]
             s[3], s[4], s[5], s[7] = t, s[4] + 1, s[5] + dur, page
     assert got == sorted(tuple(s) for s in sessions.values())
+
+
+def test_count_ahead_brute_force(spark):
+    import random
+    from shoplake.operators.ordering import count_ahead
+    rnd = random.Random(11)
+    rows, t = [], 0
+    for i in range(400):
+        t += rnd.choice([0, 1, 599_999, 600_000, 600_001, 50, 1_200_000])
+        rows.append((i, rnd.choice("ab"), rnd.choice("xy"), t, rnd.random() < 0.4))
+    df = spark.createDataFrame(rows, "id int, k1 string, k2 string, ts bigint, hit boolean")
+    got = {r.id: r.ahead for r in count_ahead(df, ["k1", "k2"], "ts", "hit", 1, 600_000).collect()}
+    for i, k1, k2, ts, _ in rows:
+        want = sum(1 for _, a, b, t2, h in rows if h and a == k1 and b == k2 and ts + 1 <= t2 <= ts + 600_000)
+        assert got[i] == want
