@@ -85,5 +85,5 @@ def count_ahead(rows: DataFrame, keys: Sequence[str], ts: str, flag: str, lower:
               .withColumn("_part", F.col("_bucket") - F.col("_copy")))
     frame = Window.partitionBy(*keys, "_part").orderBy(F.col(ts)).rangeBetween(lower, upper)
     hits = F.sum(F.when(F.col(flag), 1).otherwise(0)).over(frame)
-    return (spread.withColumn(out, hits).where(F.col("_copy") == 0)
+    return (spread.withColumn(out, F.coalesce(hits, F.lit(0)).cast("long")).where(F.col("_copy") == 0)
             .drop("_bucket", "_copy", "_part"))
