@@ -19,3 +19,18 @@ def test_plan_has_no_python_or_cartesian(job, spark, sf0001):
 def test_scan_prunes_columns(spark, sf0001):
     plan = logs.rejected_logs(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "landed_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_pipelines_rerun_to_same_tables(spark, sf0001):
+    import tempfile
+    from shoplake.plans import pipelines
+    out = tempfile.mkdtemp(prefix="pipelines-")
+    first = pipelines.cdc_pipeline(spark, sf0001, out)
+    n = spark.read.parquet(first["topics"]).count()
+    pipelines.cdc_pipeline(spark, sf0001, out)
+    assert spark.read.parquet(first["topics"]).count() == n > 0
+    dims = spark.read.parquet(first["dimensions"]).select("sink_table").distinct().count()
+    assert dims == 6
+    for job in (pipelines.log_pipeline, pipelines.unique_visit_pipeline, pipelines.bounce_pipeline,
+                pipelines.order_wide_pipeline, pipelines.payment_wide_pipeline, pipelines.visitor_stats_pipeline):
+        assert job(spark, sf0001, out)
