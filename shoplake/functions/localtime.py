@@ -64,16 +64,7 @@ def local_hour_text(ms: Column, tz: str = DEFAULT_TZ) -> Column:
     return local_text(ms, tz, unit="hour")
 
 
-def day_start_ms(day: Column, tz: str = DEFAULT_TZ) -> Column:
-    """Epoch milliseconds of local midnight starting a DATE."""
-    return F.unix_date(day).cast("long") * F.lit(DAY_MS) - F.lit(offset_ms(tz))
-
-
 def parse_local_ms(text: Column, tz: str = DEFAULT_TZ) -> Column:
     """Epoch milliseconds of a 'yyyy-MM-dd HH:mm:ss' local time; null when unparseable."""
     stamped = F.concat(text, F.lit(offset_text(tz)))
     return F.unix_millis(F.try_to_timestamp(stamped, F.lit(LOCAL_TIME_FORMAT + "XXX")))
-
-
-def seconds_to_ms(sec: Column) -> Column:
-    return sec * F.lit(1000)

@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.session import scratch_path
 
 LOG_LINES = "log_lines"
 DB_CHANGES = "db_changes"
@@ -47,16 +46,3 @@ def read_db_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def read_routing_rules(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, ROUTING_RULES)
-
-
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write a DataFrame as Parquet under the shared working folder and read it back.
-
-    Used where a plan branches on an expensive input (parsed JSON): the parse runs
-    once and every branch scans the compact columnar copy, with lineage cut so a
-    lost executor does not recompute the parse.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
