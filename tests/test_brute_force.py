@@ -77,3 +77,18 @@ def test_approximations_within_bounds(spark, sf001):
             lo, hi = (q - 0.01) * len(vs), (q + 0.01) * len(vs)
             ranks = [i + 1 for i, x in enumerate(vs) if x == v]
             assert any(lo - 1 <= k <= hi + 1 for k in ranks)
+
+
+def test_order_wide_json_round_trip(spark, sf001):
+    from shoplake.plans import orders
+    wide = orders.build_order_wide(spark, sf001)
+    rows = [r.asDict() for r in wide.collect()]
+    messages = [json.loads(r.value, parse_float=Decimal) for r in orders.export_order_wide_json(spark, sf001).collect()]
+
+    def key(d):
+        return json.dumps(d, sort_keys=True, default=str)
+
+    want = sorted(key({k: (v if not isinstance(v, float) else Decimal(str(v))) for k, v in r.items() if v is not None})
+                  for r in rows)
+    assert sorted(key(m) for m in messages) == want
+    assert all("." in str(m["order_price"]) for m in messages if "order_price" in m)
