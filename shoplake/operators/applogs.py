@@ -140,9 +140,14 @@ def split_logs(logs: DataFrame) -> DataFrame:
     )
 
 
-def page_rows(logs: DataFrame) -> DataFrame:
-    """Page views: valid logs with a page and neither a launch nor displays."""
-    return logs.where(F.col("has_page") & ~F.col("has_start") & ~has_displays())
+def page_rows(logs: DataFrame, displays_as_pages: bool = False) -> DataFrame:
+    """Page views: valid logs with a page and neither a launch nor displays.
+
+    With ``displays_as_pages`` a page that shows items counts as a page view as
+    well, so it also feeds visits, bounces and visitor measures.
+    """
+    pages = logs.where(F.col("has_page") & ~F.col("has_start"))
+    return pages if displays_as_pages else pages.where(~has_displays())
 
 
 def is_entry() -> Column:

@@ -133,3 +133,11 @@ def test_count_ahead_brute_force(spark):
     for i, k1, k2, ts, _ in rows:
         want = sum(1 for _, a, b, t2, h in rows if h and a == k1 and b == k2 and ts + 1 <= t2 <= ts + 600_000)
         assert got[i] == want
+
+
+def test_pages_with_displays_can_count_as_views(spark):
+    two = [{"item": "1", "display_type": "query"}]
+    logs = [app_log("a", T0, "home", displays=two), app_log("a", T0 + 1, "mine", last="home")]
+    valid = applogs.valid_logs(applogs.parse_app_logs(topic(spark, logs)))
+    assert applogs.page_rows(valid).count() == 1
+    assert applogs.page_rows(valid, displays_as_pages=True).count() == 2
