@@ -18,10 +18,12 @@ def _routed(spark, lines, rules):
 
 
 def change(table, typ, data, database="shop", ts=1772380800):
+    """A made-up change envelope for tests."""
     return {"database": database, "table": table, "type": typ, "ts": ts, "data": data}
 
 
 def test_reject_reasons(spark):
+    # made-up change lines, some deliberately broken, for the test
     lines = ["{trunc", '{"table": 5, "data": {"id": 1}}', '{"table": "", "data": {"id": 1}}',
              '{"table": "t", "data": null}', '{"table": "t", "data": {}}', '{"table": "t"}',
              '{"table": "t", "data": [1]}', '{"table": "t", "type": "insert", "data": {"id": 1}}']

@@ -13,6 +13,7 @@ def _pages(spark, logs):
 
 
 def test_reject_reasons_in_order(spark):
+    # made-up log lines, some deliberately broken, for the test
     lines = [
         "{not json", "[1, 2]", '{"ts": 1, "page": {}}', '{"common": [], "ts": 1}',
         '{"common": {"mid": 7}, "ts": 1, "page": {}}', '{"common": {"mid": ""}, "ts": 1, "page": {}}',

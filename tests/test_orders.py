@@ -46,6 +46,7 @@ def test_payment_band(spark):
 
 
 def test_enrichment_hits_and_misses(spark):
+    # made-up orders, users and products for the test
     o = spark.createDataFrame([_order(32732, 0)], ORDER)
     d = spark.createDataFrame([_line(92970, 32732, 0, 24), _line(92971, 32732, 0, 99), _line(92972, 32732, 0, 25)], LINE)
     rows = [("dim_user_info", "10", {"id": "10", "gender": "F", "birthday": "1983-01-15"}),
