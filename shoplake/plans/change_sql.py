@@ -336,3 +336,17 @@ CHANGE_ORACLES.update({
     "dimension_lookup_misses": DIMENSION_LOOKUP_MISSES_SQL,
     "cart_to_order_conversion": CART_TO_ORDER_CONVERSION_SQL,
 })
+
+DIMENSION_CHANGE_HISTORY_SQL = CHANGES_PRELUDE + r"""
+, versions AS (SELECT DISTINCT sink_table, pk, seq, op FROM dim_cells)
+, state AS (
+  SELECT v.sink_table, v.pk, v.seq, c.col, arg_max(c.val, c.seq) AS val
+  FROM versions v JOIN dim_cells c ON c.sink_table = v.sink_table AND c.pk = v.pk AND c.seq <= v.seq
+  GROUP BY v.sink_table, v.pk, v.seq, c.col
+), rows AS (SELECT sink_table, pk, seq, map_from_entries(list((col, val))) AS "row" FROM state GROUP BY 1, 2, 3)
+SELECT v.sink_table, v.pk, v.seq AS valid_from_seq,
+       lead(v.seq) OVER (PARTITION BY v.sink_table, v.pk ORDER BY v.seq) AS valid_to_seq, v.op, r."row"
+FROM versions v JOIN rows r USING (sink_table, pk, seq)
+"""
+
+CHANGE_ORACLES["dimension_change_history"] = DIMENSION_CHANGE_HISTORY_SQL
