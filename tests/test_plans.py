@@ -34,3 +34,10 @@ def test_pipelines_rerun_to_same_tables(spark, sf0001):
     for job in (pipelines.log_pipeline, pipelines.unique_visit_pipeline, pipelines.bounce_pipeline,
                 pipelines.order_wide_pipeline, pipelines.payment_wide_pipeline, pipelines.visitor_stats_pipeline):
         assert job(spark, sf0001, out)
+
+
+def test_validity_filter_reaches_the_layer_scan(spark, sf0001):
+    df = logs.detect_bounces(spark, sf0001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [" in plan and "IsNull(reason)" in plan
