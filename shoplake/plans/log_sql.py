@@ -279,3 +279,14 @@ FROM grid g LEFT JOIN back b ON b.cohort_day = g.cohort_day AND b.day_n = g.day_
 """
 
 LOG_ORACLES["device_retention"] = DEVICE_RETENTION_SQL
+
+TOP_DISPLAYED_ITEMS_SQL = VALID_LOGS_PRELUDE + r"""
+, elems AS (
+  SELECT json_extract_string(e.value, '$.item') AS item
+  FROM valid v, json_each(v.j, '$.displays') e WHERE NOT v.has_start AND v.has_displays
+)
+SELECT item, count(*) AS impressions FROM elems WHERE item IS NOT NULL
+GROUP BY item ORDER BY impressions DESC, item LIMIT 20
+"""
+
+LOG_ORACLES["approx_top_displayed_items"] = TOP_DISPLAYED_ITEMS_SQL
