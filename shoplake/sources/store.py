@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.session import scratch_path
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -63,3 +65,15 @@ def merge_by_key(spark: SparkSession, root: str, updates: DataFrame, key: str, v
     merged = fresh if current is None else current.join(fresh.select(key), key, "left_anti").unionByName(fresh)
     write_version(merged, root, version)
     return spark.read.parquet(f"{root}/v={version}")
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared working folder and read it back.
+
+    Later steps then start from files that outlive any executor, and joins over
+    them see sides that Spark may still split when one key is very frequent.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
