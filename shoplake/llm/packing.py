@@ -12,6 +12,7 @@ import os
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +20,28 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.words import chunks, prefix_hashes, span_hashes, BYTE_VALUES
+from shoplake.llm.words import BYTE_VALUES, LOWER, chunks, prefix_hashes, span_hashes
 
 CAPACITY = 2048
 END_OF_TEXT = 1
 CUT_CLASSES = 16
 SMALL_CLASSES = (16, 20, 25, 32, 40, 50, 64, 80, 100, 128, 256, 512, 1024, 2048)
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 PIECES = ("start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
+BLANK, LETTER, SIGN = 1, 2, 3
+KIND = np.zeros(256, np.uint8)
+KIND[[10, 32]] = BLANK
+KIND[97:123] = LETTER
+KIND[[ord(x) for x in '!"#$%&()*+,-./:;<=>?@[]^_`{|}~']] = SIGN  # an apostrophe can belong to the letters after it
+
+
 class WordTokenizer:
-    """Token ids of whole texts for tokenizers that never join characters across blanks.
+    """Token ids of whole texts for lower-casing tokenizers that split at blanks and between letters and signs.
 
-    Each distinct word (the characters between two spaces or line feeds) is
-    encoded once and remembered, up to ``KNOWN_WORDS`` words at a time.
+    Each distinct word is encoded once and remembered, up to ``KNOWN_WORDS`` words at
+    a time. A word ends at a space or line feed, and before a sign that follows a letter.
     """
 
     def __init__(self, model: str):
@@ -50,21 +58,22 @@ class WordTokenizer:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids, first): the ids of text ``i`` are ``first[i]`` to ``first[i + 1]``."""
-        blank = np.zeros(len(data) + 1, bool)
-        blank[:-1] = (data == 32) | (data == 10)
-        cut = np.zeros(len(data) + 1, bool)
+        text, data = data.tobytes(), LOWER[data]
+        kind = KIND[data]
+        cut = np.zeros(len(data) + 1, bool)  # where a word may start or end
         cut[offsets] = True
-        starts = np.flatnonzero(~blank[:-1] & (np.concatenate(([True], blank[:-2])) | cut[:-1])) if len(data) else offsets[:0]
-        ends = np.flatnonzero(~blank[:-1] & (np.concatenate((blank[1:-1], [True])) | cut[1:])) + 1 if len(data) else starts
+        cut[1:-1] |= (kind[:-1] == BLANK) | (kind[1:] == BLANK) | ((kind[:-1] == LETTER) & (kind[1:] == SIGN))
+        edges = np.flatnonzero(cut)
+        solid = kind[edges[:-1]] != BLANK
+        starts, ends = edges[:-1][solid], edges[1:][solid]
         hashes = span_hashes(prefix_hashes(BYTE_VALUES[data]), starts, ends)
         distinct, at, word = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > KNOWN_WORDS:
             self.forget()
         keys = distinct.tolist()
         new = [i for i, key in enumerate(keys) if key not in self.known]
-        text = data.tobytes()
-        encoded = self.tokenizer.encode_batch_fast(
-            [text[starts[k]: ends[k]].decode() for k in at[new].tolist()], add_special_tokens=False)
+        spans = zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)
+        encoded = self.tokenizer.encode_batch_fast([text[a:b].decode() for a, b in spans], add_special_tokens=False)
         for i, x in zip(new, encoded, strict=True):
             self.known[keys[i]] = len(self.first) - 1
             self.ids.extend(x.ids)
@@ -77,6 +86,12 @@ class WordTokenizer:
         return np.array(self.ids, np.uint32)[source], total[np.searchsorted(starts, offsets)]
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(model: str) -> WordTokenizer:
+    """One tokenizer per Python worker, so later tasks start with the words of earlier ones."""
+    return WordTokenizer(model)
+
+
 def cut_lengths(tokens: int, capacity: int) -> Iterator[tuple[int, int]]:
     """(length, pieces per sequence) of the pieces of a document: whole sequences
     first, then the largest unit fraction of the capacity that fits, again and
@@ -143,7 +158,7 @@ def pack(documents: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str
     key = documents.select(F.col(doc_id)).schema[0].dataType.simpleString()
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(model.value)
+        encoder = shared_tokenizer(model.value)
         bins = HarmonicBins(capacity, TaskContext.get().partitionId() << 32)
         kind = None
         for batch in batches:
