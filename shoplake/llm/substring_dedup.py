@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.repeated_strings import occurs_twice
-from shoplake.llm.words import BYTE_VALUES, chunks, prefix_hashes, span_hashes
+from shoplake.llm.words import BYTE_VALUES, chunks, prefix_hashes, sliding_hashes, span_hashes
 from shoplake.sources.store import saved
 
 LENGTH = 400
-SPREAD = 256
+SPREAD = 128
 SHARD_BYTES = 1 << 17
 BUSY_RUNS = 64
 ROW = ["id", "version"]
@@ -47,8 +47,7 @@ def _runs(texts: pa.Array, length: int, spread: int) -> pa.Array:
         counts = np.zeros(len(offsets) - 1, np.int64)
         if len(data) >= length:
             sums = prefix_hashes(BYTE_VALUES[data])
-            at = np.arange(len(data) - (length - spread))
-            inner = span_hashes(sums, at, at + length - spread + 1)
+            inner = sliding_hashes(sums, length - spread + 1)
             file = _least(inner, spread)
             # strings that stay within one text
             change = np.zeros(len(data) + 1, np.int64)
@@ -59,15 +58,20 @@ def _runs(texts: pa.Array, length: int, spread: int) -> pa.Array:
             fresh = np.ones(len(file), bool)
             fresh[1:] = (file[1:] != file[:-1]) | ~inside[:-1]
             fresh[offsets[:-1][fits]] = True
-            begin = np.maximum.accumulate(np.where(fresh, np.arange(len(file)), 0))
-            fresh |= (np.arange(len(file)) - begin) % spread == 0
             starts = np.flatnonzero(fresh & inside)
             ends = np.flatnonzero(inside & np.append(fresh[1:] | ~inside[1:], True)) + 1
+            # text that repeats itself can have longer runs; cut them
+            parts = -(-(ends - starts) // spread)
+            part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            starts = np.repeat(starts, parts) + part * spread
+            ends = np.minimum(np.repeat(ends, parts), starts + spread)
             content = span_hashes(sums, starts, ends + length - 1)
-            reach = ends - starts + spread - 1
-            before = np.cumsum(reach) - reach
-            same = inner[np.repeat(starts - before, reach) + np.arange(reach.sum())] == np.repeat(file[starts], reach)
-            again = np.add.reduceat(same, before, dtype=np.int64) > 1 if len(starts) else np.zeros(0, bool)
+            # equal strings in one run need the hash at the front of one string and at the back of another
+            front = np.concatenate(([0], np.cumsum(inner[: len(file)] == file)))
+            back = np.concatenate(([0], np.cumsum(inner[spread - 1:] == file)))
+            once = (ends - starts == spread) & (inner[ends - 1] == file[starts])  # the same place is both
+            front, back = front[ends] - front[starts], back[ends] - back[starts]
+            again = (front > 0) & (back > 0) & (front + back - once > 1)
             owner = np.searchsorted(offsets, starts, "right") - 1
             counts = np.bincount(owner, minlength=len(counts))
             found.append((starts - offsets[owner], ends - starts, file[starts].view(np.int64), content.view(np.int64), again))
@@ -112,11 +116,11 @@ def _settle_busy(runs: DataFrame, length: int) -> DataFrame:
     def strings(pieces: pa.Array) -> pa.Array:
         def hashes(piece: bytes) -> np.ndarray:
             sums = prefix_hashes(BYTE_VALUES[np.frombuffer(piece, np.uint8)])
-            at = np.arange(len(piece) - length + 1)
-            return span_hashes(sums, at, at + length).view(np.int64)
+            return sliding_hashes(sums, length).view(np.int64)
 
         return pa.array((hashes(x.as_py()) for x in pieces), pa.list_(pa.int64()))
 
+    runs = runs.repartition(*ROW, "start")  # the runs of one passage may lie in a few files
     own = saved(runs.select(*ROW, "start", "single", F.posexplode(F.arrow_udf(strings, "array<bigint>")("bytes")).alias("at", "string")), "busy-strings")
     twice = saved(own.groupBy("string").count().where("count > 1").select("string"), "busy-repeats")
     start = F.col("start") + F.col("at")

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -62,6 +62,12 @@ def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((prefix[ends] - prefix[starts]) * powers(len(prefix))[1][starts])
 
 
+def sliding_hashes(prefix: np.ndarray, size: int) -> np.ndarray:
+    """``span_hashes`` of the ``size`` values from every position."""
+    sums = prefix[size:] - prefix[:-size]
+    return mix(sums * powers(len(prefix))[1][: len(sums)])
+
+
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets of each text in them) for about ``size`` bytes of texts at a time.
 
