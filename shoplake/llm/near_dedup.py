@@ -18,6 +18,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_PLACES = 5
+BLOCK = 128
 FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -56,9 +57,8 @@ def _numbered(runs: np.ndarray) -> bytes:
     return np.sort(mix(runs + copy.astype(np.uint64) * FACTOR)).tobytes()
 
 
-def _overlap(left: bytes, right: bytes) -> float:
+def _overlap(a: np.ndarray, b: np.ndarray) -> float:
     """Weighted Jaccard similarity of two multisets in the form of ``_numbered``."""
-    a, b = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
     if len(a) > len(b):
         a, b = b, a
     if not len(a):
@@ -70,13 +70,47 @@ def _overlap(left: bytes, right: bytes) -> float:
 def _links(pairs: DataFrame, multisets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose multisets overlap by ``similarity`` or more."""
     def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array((_overlap(a.as_py(), b.as_py()) for a, b in zip(left, right, strict=True)), pa.float64())
+        sets = ([np.frombuffer(x.as_py(), np.uint64) for x in pair] for pair in zip(left, right, strict=True))
+        return pa.array((_overlap(*pair) for pair in sets), pa.float64())
 
     near = pairs.join(multisets.select(F.col("id").alias("a"), F.col("runs").alias("left")), "a")
     near = near.join(multisets.select(F.col("id").alias("b"), F.col("runs").alias("right")), "b")
     return near.where(F.arrow_udf(overlap, "double")("left", "right") >= similarity).select("a", "b")
 
 
+def _links_between_parts(meeting: DataFrame, multisets: DataFrame, similarity: float, block: int = BLOCK) -> DataFrame:
+    """Links (a, b) that join different parts, where every document outside the part ``largest`` is compared
+    with all that meet there. Documents are dealt into blocks, and each pair of blocks is a task's work."""
+    blocks = meeting.groupBy("largest").agg(
+        F.ceil(F.count_if(F.col("part") != F.col("largest")) / block).alias("asking"), F.ceil(F.count("id") / block).alias("asked"))
+    rows = saved(meeting.join(saved(blocks, "blocks"), "largest").join(multisets, "id"), "meeting-multisets")
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+    kept = ["largest", "id", "part", "runs"]
+    asking = rows.where("part != largest").select(*kept, F.lit(True).alias("asks"), own("asking").alias("i"), "asked").select(
+        *kept, "asks", "i", each("asked").alias("j"))
+    asked = rows.select(*kept, F.lit(False).alias("asks"), "asking", own("asked").alias("j")).select(
+        *kept, "asks", each("asking").alias("i"), "j")
+    kind = meeting.schema["id"].dataType.simpleString()
+
+    def compare(cell: pa.Table) -> pa.Table:
+        runs = [np.frombuffer(x.as_py(), np.uint64) for x in cell.column("runs")]
+        sizes, asks = np.array([len(x) for x in runs]), cell.column("asks").to_numpy()
+        parts = np.unique(np.array(cell.column("part").to_pylist()), return_inverse=True)[1]
+        others, pairs = np.flatnonzero(~asks), []
+        for x in np.flatnonzero(asks):
+            near = others[(np.minimum(sizes[others], sizes[x]) >= similarity * np.maximum(sizes[others], sizes[x])) & (parts[others] != parts[x])]
+            linked: set[int] = set()  # one link to each part is enough
+            for y in near:
+                if parts[y] not in linked and _overlap(runs[x], runs[y]) >= similarity:
+                    linked.add(parts[y])
+                    pairs.append((x, y))
+        ends = np.array(pairs, np.int64).reshape(-1, 2)
+        return pa.table({"a": cell.column("id").take(pa.array(ends[:, 0])), "b": cell.column("id").take(pa.array(ends[:, 1]))})
+
+    return asking.unionByName(asked).groupBy("largest", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
                     similarity: float = SIMILARITY, bands: int = BANDS, places: int = BAND_PLACES) -> DataFrame:
     """(``doc_id``, ``class_id``) for every document; ``class_id`` is the least id of its group.
@@ -88,7 +122,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     gives no rows.
 
     Equal texts take part once. Candidates share one of the ``bands`` keys. Each is
-    first compared with the least and greatest id under the key; whatever is not yet
+    first compared with the least id and the most central document under the key; whatever is not yet
     in one group with all others under the key is then compared with those others, so
     no candidate pair between two groups is left out and large groups never become pairs.
     """
@@ -104,10 +138,15 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     first = saved(signed.where("exact IS NOT NULL").groupBy("exact").agg(F.min("id").alias("first")), "first-copies")
     distinct = signed.join(first.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     members = saved(distinct.select("id", F.explode("bands").alias("band")), "band-members")
-    ends = saved(members.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high"), "bands")
-    members = saved(members.join(ends, "band"), "band-members")
-
-    pairs = members.select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
+    sizes = saved(members.groupBy("band").agg(F.count("id").alias("size")).where("size > 1"), "bands")
+    members = saved(members.join(sizes, "band"), "band-members")
+    # what others were copied from shares most keys with most of them
+    central = saved(members.groupBy("id").agg(F.sum("size").alias("shared")), "central-documents")
+    ends = members.join(central, "id").groupBy("band").agg(F.min("id").alias("low"), F.max(F.struct("shared", "id")).alias("central"))
+    ends = saved(ends.select("band", "low", F.col("central.id").alias("central")), "bands")
+    members = members.select("band", "id")
+
+    pairs = members.join(ends, "band").select(F.col("id").alias("a"), F.explode(F.array("low", "central")).alias("b")).where("a != b")
     pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     asked = saved(members.select("id").distinct(), "candidates")
     multisets = saved(rows.join(asked, "id", "left_semi").select(
@@ -115,18 +154,14 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     links = saved(_links(pairs, multisets, similarity), "near-links")
     groups = saved(connected_components(links, "a", "b"), "groups")
 
-    # keys under which several groups meet: compare all but the largest group with the others
-    grouped = members.select("band", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("part"))
-    grouped = saved(grouped, "grouped-members")
-    sizes = grouped.groupBy("band", "part").count()
-    largest = saved(sizes.groupBy("band").agg(F.max_by("part", "count").alias("largest"), F.count("part").alias("parts"))
-                    .where("parts > 1").select("band", "largest"), "largest-parts")
-    open_rows = saved(grouped.join(largest, "band"), "open-members")
-    apart = open_rows.where("part != largest").select("band", F.col("id").alias("x"), F.col("part").alias("x_part"))
-    rest = apart.join(open_rows, "band").where("part != x_part AND (part = largest OR x < id)")
-    rest = rest.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    more = saved(_links(saved(rest, "pairs"), multisets, similarity), "near-links")
+    # keys with pairs not compared so far under which several groups meet
+    left_over = ends.join(sizes, "band").where("size > IF(low = central, 2, 3)").select("band")
+    grouped = members.join(left_over, "band").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    grouped = saved(grouped.select("band", "id", F.coalesce("component", "id").alias("part")), "grouped-members")
+    largest = grouped.groupBy("band", "part").count().groupBy("band").agg(
+        F.max_by("part", "count").alias("largest"), F.count("part").alias("parts")).where("parts > 1").select("band", "largest")
+    meeting = saved(grouped.join(saved(largest, "largest-parts"), "band").select("largest", "id", "part").distinct(), "meeting-members")
+    more = saved(_links_between_parts(meeting, multisets, similarity), "near-links")
     groups = saved(connected_components(links.union(more), "a", "b"), "groups")
 
     classes = signed.select("id", "exact").join(first, "exact", "left")
