@@ -19,7 +19,7 @@ from shoplake.llm.ngrams import ngram_buckets
 
 SIZES = range(1, 4)
 BITS = 12
-SAMPLE_ROWS = 4000
+SAMPLE_ROWS = 3000
 UNDETERMINED = "und"
 
 
