@@ -7,7 +7,7 @@ then read with ``try_variant_get``, which never fails a row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # White space trimmed around a message before it is parsed: space, tab, CR, LF.
@@ -19,9 +19,18 @@ def trimmed(line: Column) -> Column:
 
 
 def parse_object(line: Column) -> Column:
-    """The message as a VARIANT when its trimmed text is a JSON object, else null."""
+    """The message as a VARIANT when its trimmed text is one JSON object and nothing else, else null.
+
+    The parser stops after the first value, so the text is also read inside an
+    array and inside an object: only a single complete object fits into both.
+    Of a repeated key the last value counts, as common JSON readers have it; the
+    active session is set to allow that.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = trimmed(line)
-    return F.when(text.startswith("{"), F.try_parse_json(text))
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    inside = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    return F.when(text.startswith("{") & alone, F.try_variant_get(inside, "$.d", "variant"))
 
 
 def field(doc: Column, path: str) -> Column:

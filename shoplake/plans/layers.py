@@ -23,23 +23,23 @@ _LOCK = threading.RLock()
 _BUILT: dict[tuple, str] = {}
 
 
-def _fingerprint(root: str, inputs: tuple[str, ...]) -> tuple:
+def _fingerprint(spark: SparkSession, root: str, inputs: tuple[str, ...]) -> tuple:
+    """Path, size and modification time of every data file, from the file system that holds them."""
     marks = []
     for name in inputs:
-        path = table_path(root, name)
-        try:
-            st = os.stat(path)
-            marks.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
-            marks.append((name, None, None))
-    return tuple(marks)
+        fs, path = store.file_system(spark, table_path(root, name))
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            marks.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(marks))
 
 
 def layer(spark: SparkSession, root: str, name: str, inputs: tuple[str, ...],
           build: Callable[[], DataFrame], params: tuple = ()) -> DataFrame:
     """The layer ``name`` over ``root``'s ``inputs``, built by ``build`` if needed."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root), name, params,
-           _fingerprint(root, inputs))
+    key = (spark.sparkContext.applicationId, root, name, params,
+           _fingerprint(spark, root, inputs))
     with _LOCK:
         path = _BUILT.get(key)
         if path is None or not store.exists(spark, os.path.join(path, "_SUCCESS")):

@@ -1,6 +1,9 @@
-"""Batch plans stay in the JVM: no Python UDF and no Cartesian product."""
+"""Batch plans stay in the JVM, and follow their inputs."""
+
+import json
 
 import pytest
+from conftest import app_log, topic
 
 from shoplake.plans import log_reports, logs, order_reports, orders
 
@@ -41,3 +44,18 @@ def test_validity_filter_reaches_the_layer_scan(spark, sf0001):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [" in plan and "IsNull(reason)" in plan
+
+
+def test_changed_table_behind_a_uri_is_read_again(spark, tmp_path):
+    root = f"file:{tmp_path}"
+    for mids in (["a"], ["a", "b", "c"]):
+        topic(spark, [app_log(m, 1772400000000, "home") for m in mids]).write.mode("overwrite").parquet(f"{root}/log_lines.parquet")
+        assert logs.split_app_logs(spark, root).select("seq").distinct().count() == len(mids)
+
+
+def test_only_whole_json_objects_are_logs(spark, tmp_path):
+    # made-up lines: valid, repeated key, trailing text, two objects, an extra bracket
+    good = json.dumps(app_log("a", 1772400000000, "home"))
+    lines = [good, good[:-1] + ', "ts": 1772400000001}', good + " xyz", good + good, good + "," + good, good + "} x"]
+    topic(spark, lines).write.parquet(f"{tmp_path}/log_lines.parquet")
+    assert sorted(r.seq for r in logs.rejected_logs(spark, str(tmp_path)).collect()) == [3, 4, 5, 6]
