@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.localtime import DEFAULT_TZ, local_hour_text
 from shoplake.operators import applogs, visits
+from shoplake.operators.components import connected_components
 from shoplake.operators.ordering import count_ahead
 from shoplake.plans import logs as L
 from shoplake.sources.tables import read_db_changes, read_log_lines
@@ -246,32 +247,15 @@ def approx_page_dwell_quantiles(spark: SparkSession, root: str, tz: str = DEFAUL
             .select("page_id", "n", F.col("_q")[0].cast("long").alias("p50"), F.col("_q")[1].cast("long").alias("p95")))
 
 
-def device_user_stitching(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
-                          max_rounds: int = 64) -> DataFrame:
-    """Connected groups of devices and logged-in users that share logs.
-
-    Min-label propagation over the bipartite edge list: every device takes the
-    least label of its users and every user the least label of its devices,
-    until no label changes. Each round is two aggregates; lineage is cut each
-    round with a reliable checkpoint in the session's checkpoint folder.
-    """
-    from shoplake.session import work_dir
-    work_dir(spark)
+def device_user_stitching(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Connected groups of devices and logged-in users that share logs; the least user id names the person."""
     logs = L.valid_log_rows(spark, root, tz)
-    edges = logs.where(F.coalesce(F.col("uid"), F.lit("")) != "").select("mid", "uid").distinct().checkpoint()
-    user_label = edges.select("uid", F.col("uid").alias("label")).distinct()
-    for _ in range(max_rounds):
-        dev = (edges.join(user_label, "uid").groupBy("mid").agg(F.min("label").alias("label")))
-        new_user = (edges.join(dev, "mid").groupBy("uid").agg(F.min("label").alias("label"))).checkpoint()
-        changed = (new_user.join(user_label.withColumnRenamed("label", "_old"), "uid")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        user_label = new_user
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("device-user groups did not converge")
-    dev = edges.join(user_label, "uid").groupBy("mid").agg(F.min("label").alias("person_id"))
-    sizes = (edges.join(dev, "mid").groupBy("person_id")
-             .agg(F.countDistinct("mid").alias("group_devices"), F.countDistinct("uid").alias("group_users")))
-    return dev.join(sizes, "person_id").select("mid", "person_id", "group_devices", "group_users")
-
+    edges = logs.where(F.coalesce(F.col("uid"), F.lit("")) != "").select(
+        F.concat(F.lit("d"), "mid").alias("device"), F.concat(F.lit("u"), "uid").alias("user"))
+    nodes = connected_components(edges, "device", "user").withColumn("name", F.expr("substr(node, 2)"))
+    device = F.col("node").startswith("d")
+    people = nodes.groupBy("component").agg(
+        F.min(F.when(~device, F.col("name"))).alias("person_id"), F.count_if(device).alias("group_devices"),
+        F.count_if(~device).alias("group_users"))
+    return (nodes.where(device).join(people, "component")
+            .select(F.col("name").alias("mid"), "person_id", "group_devices", "group_users"))

@@ -41,7 +41,7 @@ def build_order_wide(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
 
 def wide_rows(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """One wide row per line id (repeated deliveries give identical copies)."""
-    return order_wide_with_time(spark, root, tz).distinct()
+    return order_wide_with_time(spark, root, tz).dropDuplicates(["detail_id"])
 
 
 def valid_payments(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
