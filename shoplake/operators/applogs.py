@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import jsonv as J
 from shoplake.functions.localtime import DEFAULT_TZ, local_day
+from shoplake.operators.ordering import join_per_key
 
 # Displayed items as read from a log: the fields of each element, as text. A typed
 # read keeps the parse inside generated code (no per-element lambda).
@@ -75,8 +76,18 @@ def rejected_logs(parsed: DataFrame) -> DataFrame:
 
 
 def valid_logs(parsed: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Valid logs with their local ``day``."""
-    return parsed.where(F.col("reason").isNull()).withColumn("day", local_day(F.col("ts"), tz))
+    """Logs of a known device and event time with their local ``day``.
+
+    A log with neither a launch nor a page, such as a lone error report, is valid;
+    only the split has no output for it (see ``logs_with_body``).
+    """
+    known = F.col("reason").isNull() | (F.col("reason") == "no_body")
+    return parsed.where(known).withColumn("day", local_day(F.col("ts"), tz))
+
+
+def logs_with_body(valid: DataFrame) -> DataFrame:
+    """The valid logs that the split can place: those with a launch or a page."""
+    return valid.where(F.col("has_start") | F.col("has_page"))
 
 
 def first_new_days(valid: DataFrame) -> DataFrame:
@@ -92,17 +103,14 @@ def first_new_days(valid: DataFrame) -> DataFrame:
 def repair_new_visitor(valid: DataFrame) -> DataFrame:
     """Reset ``is_new`` to "0" on any day after the device's first "1" day.
 
-    ``raw_is_new`` keeps the claim as sent. The per-device table is joined back
-    on ``mid``; adaptive execution broadcasts it when small and otherwise splits
-    the partition of a very busy device.
+    ``raw_is_new`` keeps the claim as sent. Only logs that claim to be new are
+    compared with their device's first day; all others pass by without a shuffle.
     """
-    firsts = first_new_days(valid)
-    return (valid.join(firsts, "mid", "left")
-            .withColumn("raw_is_new", F.col("is_new"))
-            .withColumn("is_new", F.when((F.col("is_new") == "1")
-                                         & (F.col("day") != F.col("first_new_day")), F.lit("0"))
-                        .otherwise(F.col("is_new")))
-            .drop("first_new_day"))
+    flagged = valid.withColumn("raw_is_new", F.col("is_new"))
+    claims = F.coalesce(F.col("is_new") == "1", F.lit(False))
+    checked = join_per_key(flagged.where(claims), first_new_days(valid), ["mid"], "seq")
+    repaired = F.when(F.col("day") == F.col("first_new_day"), F.lit("1")).otherwise(F.lit("0"))
+    return checked.withColumn("is_new", repaired).select(flagged.columns).unionByName(flagged.where(~claims))
 
 
 def has_displays(df: DataFrame | None = None) -> Column:
@@ -136,7 +144,7 @@ def split_logs(logs: DataFrame) -> DataFrame:
         "page_id", "last_page_id", "during_time",
         F.col("_elem.item").alias("item"),
         F.col("_elem.display_type").alias("display_type"),
-        *[c for c in logs.columns if c in ("day", "uid", "landed_at", "page_item", "raw_is_new")],
+        *[c for c in logs.columns if c in ("day", "uid", "landed_at", "page_item", "raw_is_new", "line")],
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.changes import DIMENSION_SINK
+from shoplake.operators.ordering import last_so_far
 
 DIMENSION_COLUMNS = ["sink_table", "pk", "row", "last_seq"]
 HISTORY_COLUMNS = ["sink_table", "pk", "valid_from_seq", "valid_to_seq", "op", "row"]
@@ -96,23 +97,6 @@ def _next_in_key(rows: DataFrame, keys: list[str], bucket: int) -> DataFrame:
             .drop("_b", "_lead", "_next_bucket"))
 
 
-def _last_so_far(rows: DataFrame, keys: list[str], value: str, bucket: int, out: str) -> DataFrame:
-    """Add ``out``: the last non-null ``value`` at or before each row in (seq, _grid)
-    order per key, by the same two-level scan (carry from earlier buckets)."""
-    b = rows.withColumn("_b", F.floor(F.col("seq") / F.lit(bucket)))
-    inner = (Window.partitionBy(*keys, "_b").orderBy("seq", "_grid")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    b = b.withColumn("_in", F.last(value, ignorenulls=True).over(inner))
-    ends = b.where(F.col(value).isNotNull()).groupBy(*keys, "_b").agg(
-        F.max_by(value, "seq").alias("_end"))
-    buckets = b.select(*keys, "_b").distinct().join(ends, [*keys, "_b"], "left")
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = buckets.select(*keys, "_b", F.last("_end", ignorenulls=True).over(before).alias("_carry"))
-    return (b.join(carried, [*keys, "_b"], "left")
-            .withColumn(out, F.coalesce("_in", "_carry"))
-            .drop("_b", "_in", "_carry"))
-
-
 def dimension_history(changes: DataFrame, bucket: int = HISTORY_BUCKET) -> DataFrame:
     """Every version of every dimension row, current from ``valid_from_seq``
     until the key's next change (``valid_to_seq``, null for the current one).
@@ -133,7 +117,7 @@ def dimension_history(changes: DataFrame, bucket: int = HISTORY_BUCKET) -> DataF
             .select("sink_table", "pk", "col", "seq", F.lit(None).cast("struct<v:string>").alias("_val"),
                     F.lit(1).alias("_grid")))
     events = cells.withColumn("_grid", F.lit(0))
-    state = (_last_so_far(events.unionByName(grid), [*keys, "col"], "_val", bucket, "_cur")
+    state = (last_so_far(events.unionByName(grid), [*keys, "col"], ["seq", "_grid"], "_val", bucket, "_cur")
              .where((F.col("_grid") == 1) & F.col("_cur").isNotNull()))
     rows = (state.groupBy("sink_table", "pk", "seq")
             .agg(F.map_from_entries(F.collect_list(F.struct("col", F.col("_cur.v")))).alias("row")))
@@ -161,19 +145,23 @@ def dimension_view(dims: DataFrame, table: str, columns: dict[str, str]) -> Data
 
 
 def lookup_by_columns(facts: DataFrame, dim: DataFrame, on: dict[str, str], order_by: str,
-                      columns: list[str]) -> DataFrame:
+                      columns: list[str], matches: str | None = None) -> DataFrame:
     """Enrich ``facts`` from the first ``dim`` row (least ``order_by``) matching all
     equality conditions ``{fact_column: dim_column}``; a miss gives nulls.
+    ``matches`` names a column for the number of matching rows.
 
     The dimension is first reduced to one row per condition key with a partial
     aggregate, so the left join can never multiply fact rows.
     """
     keys = list(on.values())
     first = (dim.groupBy(*keys)
-             .agg(F.min_by(F.struct(*columns), F.col(order_by)).alias("_first"))
-             .select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_first.*"))
+             .agg(F.min_by(F.struct(*columns), F.col(order_by)).alias("_first"), F.count(F.lit(1)).alias("_matches"))
+             .select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_first.*", "_matches"))
     cond = None
     for fact_col, dim_col in on.items():
         c = facts[fact_col].cast("string") == first[f"_k_{dim_col}"].cast("string")
         cond = c if cond is None else cond & c
-    return facts.join(first, cond, "left").drop(*[f"_k_{k}" for k in keys])
+    found = facts.join(first, cond, "left").drop(*[f"_k_{k}" for k in keys])
+    if matches:
+        found = found.withColumn(matches, F.coalesce("_matches", F.lit(0)))
+    return found.drop("_matches")

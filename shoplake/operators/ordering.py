@@ -15,6 +15,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+KEY_PARTS = 32
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str,
+                 parts: int = KEY_PARTS) -> DataFrame:
+    """Inner join of ``rows`` with a table of one row per key, each key dealt over ``parts`` tasks.
+
+    Rows are dealt by the hash of their ``spread_by`` column and the small row of
+    each key is copied to every part, so a very busy key never lands in one task.
+    """
+    dealt = rows.withColumn("_key_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
+    copies = per_key.withColumn("_key_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(copies, [*keys, "_key_part"]).drop("_key_part")
+
+
+def last_so_far(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, bucket: int,
+                out: str) -> DataFrame:
+    """Add ``out``: the key's last non-null ``value`` at or before each row in the given order.
+
+    The first ``order`` column is a number and cuts each key into buckets. A scan
+    inside each (key, bucket) finds most values; the rest is carried over from
+    earlier buckets by a table with one row per bucket.
+    """
+    keys = list(keys)
+    b = rows.withColumn("_b", F.floor(F.col(order[0]) / F.lit(bucket)))
+    inner = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b = b.withColumn("_in", F.last(value, ignorenulls=True).over(inner))
+    ends = b.groupBy(*keys, "_b").agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_end"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*keys, "_b", F.last("_end", ignorenulls=True).over(before).alias("_carry"))
+    return (b.join(carried, [*keys, "_b"])
+            .withColumn(out, F.coalesce("_in", "_carry"))
+            .drop("_b", "_in", "_carry"))
+
+
 def next_ts_within(rows: DataFrame, keys: Sequence[str], horizon_ms: int,
                    ts: str = "ts", seq: str = "seq", out: str = "next_ts") -> DataFrame:
     """Add ``out``: the ts of the key's next row in (ts, seq) order, when that

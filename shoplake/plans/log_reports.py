@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.localtime import DEFAULT_TZ, local_hour_text
 from shoplake.operators import applogs, visits
 from shoplake.operators.components import connected_components
-from shoplake.operators.ordering import count_ahead
+from shoplake.operators.ordering import count_ahead, join_per_key
 from shoplake.plans import logs as L
 from shoplake.sources.tables import read_db_changes, read_log_lines
 
@@ -91,13 +91,14 @@ def conversion_funnel_daily(spark: SparkSession, root: str, tz: str = DEFAULT_TZ
     per (device, day), so no device's rows are gathered in one task.
     """
     steps = steps or FUNNEL_STEPS
-    pages = L.page_views(spark, root, tz).select("mid", "day", "page_id", F.struct("ts", "seq").alias("_pos"))
+    pages = L.page_views(spark, root, tz).select("mid", "day", "page_id", "seq", F.struct("ts", "seq").alias("_pos"))
     reached = []
     prev = None
     for i, page in enumerate(steps, start=1):
         rows = pages.where(F.col("page_id") == page)
         if prev is not None:
-            rows = rows.join(prev.withColumnRenamed("_at", "_prev"), ["mid", "day"]).where(F.col("_pos") > F.col("_prev"))
+            rows = join_per_key(rows, prev.withColumnRenamed("_at", "_prev"), ["mid", "day"], "seq")
+            rows = rows.where(F.col("_pos") > F.col("_prev"))
         prev = rows.groupBy("mid", "day").agg(F.min("_pos").alias("_at"))
         reached.append(prev.groupBy("day").agg(F.count(F.lit(1)).alias("devices")).withColumn("step", F.lit(i)))
     counts = reached[0]
@@ -259,3 +260,22 @@ def device_user_stitching(spark: SparkSession, root: str, tz: str = DEFAULT_TZ)
         F.count_if(~device).alias("group_users"))
     return (nodes.where(device).join(people, "component")
             .select(F.col("name").alias("mid"), "person_id", "group_devices", "group_users"))
+
+
+def visitor_stats_by_page_hour(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
+                               timeout_ms: int = visits.BOUNCE_TIMEOUT_MS) -> DataFrame:
+    """Visitor measures of the sessions that begin on each page in each local hour, pages ranked per hour."""
+    pages = L.page_views(spark, root, tz)
+    measures = ["sv_ct", "uv_ct", "uj_ct", "pv_ct", "dur_sum"]
+
+    def by_entry(rows: DataFrame, ts: str, page: str, **given) -> DataFrame:
+        return rows.select(local_hour_text(F.col(ts), tz).alias("hour"), F.col(page).alias("page_id"),
+                           *[given.get(m, F.lit(0)).cast("bigint").alias(m) for m in measures])
+
+    entries = visits.with_bounce_flag(pages, timeout_ms).where("is_entry")
+    parts = by_entry(entries, "ts", "page_id", sv_ct=F.lit(1), uj_ct=F.col("is_bounce"))
+    parts = parts.unionByName(by_entry(visits.daily_unique_visits(pages, tz), "ts", "page_id", uv_ct=F.lit(1)))
+    parts = parts.unionByName(by_entry(visits.sessions(pages), "start_ts", "landing_page", pv_ct=F.col("pages"), dur_sum=F.col("dur_sum")))
+    order = [F.col("sv_ct").desc(), F.col("uj_ct").asc(), F.col("page_id").asc_nulls_last()]
+    return parts.groupBy("hour", "page_id").agg(*[F.sum(m).alias(m) for m in measures]).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("hour").orderBy(*order)))

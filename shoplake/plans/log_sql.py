@@ -39,7 +39,7 @@ WITH src AS (
   FROM typed
 ), valid AS (
   SELECT *, DATE '1970-01-01' + CAST((ts + 28800000) // 86400000 AS INTEGER) AS day
-  FROM checked WHERE reason IS NULL
+  FROM checked WHERE reason IS NULL OR reason = 'no_body'
 ), firsts AS (
   SELECT mid, min(day) AS first_new_day FROM valid WHERE raw_is_new = '1' GROUP BY mid
 ), repaired AS (
@@ -57,7 +57,8 @@ WITH src AS (
 
 REJECTED_LOGS_SQL = VALID_LOGS_PRELUDE + "SELECT seq, reason, line FROM checked WHERE reason IS NOT NULL"
 
-SPLIT_APP_LOGS_SQL = VALID_LOGS_PRELUDE + r"""
+# The split takes only logs with a launch or a page.
+SPLIT_APP_LOGS_SQL = VALID_LOGS_PRELUDE.replace(" OR reason = 'no_body'", "") + r"""
 , elems AS (
   SELECT r.*, e.key AS idx, e.value AS elem
   FROM repaired r, json_each(r.j, '$.displays') e

@@ -23,9 +23,7 @@ def parsed_logs(spark: SparkSession, root: str) -> DataFrame:
     pushed below the parse, where it would re-parse each line per condition.
     """
     def build() -> DataFrame:
-        parsed = applogs.parse_app_logs(read_log_lines(spark, root))
-        # only quarantined lines need their raw text; valid ones are fully parsed
-        return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+        return applogs.parse_app_logs(read_log_lines(spark, root))
     return layer(spark, root, "parsed_logs", (LOG_LINES,), build)
 
 
@@ -50,7 +48,8 @@ def repaired_pages(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> Data
 
 def split_app_logs(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Start, display and page rows of all valid logs, ``is_new`` repaired."""
-    return applogs.split_logs(repaired_logs(spark, root, tz)).select(*applogs.SPLIT_COLUMNS)
+    logs = applogs.logs_with_body(valid_log_rows(spark, root, tz))
+    return applogs.split_logs(applogs.repair_new_visitor(logs)).select(*applogs.SPLIT_COLUMNS)
 
 
 def rejected_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -60,15 +59,17 @@ def rejected_logs(spark: SparkSession, root: str) -> DataFrame:
 def write_log_split(spark: SparkSession, root: str, out_dir: str, tz: str = DEFAULT_TZ) -> dict[str, str]:
     """Write the three split outputs and the quarantine as tables under ``out_dir``.
 
+    Each row keeps the raw ``line`` it came from, and with it all fields not named here.
     Each output is overwritten as a whole, so a rerun over the same input leaves
     the same rows and no duplicates.
     """
     parsed = parsed_logs(spark, root)
-    split = applogs.split_logs(applogs.repair_new_visitor(applogs.valid_logs(parsed, tz)))
+    logs = applogs.logs_with_body(applogs.valid_logs(parsed, tz))
+    split = applogs.split_logs(applogs.repair_new_visitor(logs))
     paths = {}
     for kind, name in (("start", "dwd_start_log"), ("display", "dwd_display_log"), ("page", "dwd_page_log")):
         path = os.path.join(out_dir, name)
-        split.where(F.col("kind") == kind).select(*applogs.SPLIT_COLUMNS).write.mode("overwrite").parquet(path)
+        split.where(F.col("kind") == kind).select(*applogs.SPLIT_COLUMNS, "line").write.mode("overwrite").parquet(path)
         paths[kind] = path
     paths["rejected"] = os.path.join(out_dir, "rejected_logs")
     applogs.rejected_logs(parsed).write.mode("overwrite").parquet(paths["rejected"])

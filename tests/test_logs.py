@@ -142,3 +142,16 @@ def test_pages_with_displays_can_count_as_views(spark):
     valid = applogs.valid_logs(applogs.parse_app_logs(topic(spark, logs)))
     assert applogs.page_rows(valid).count() == 1
     assert applogs.page_rows(valid, displays_as_pages=True).count() == 2
+
+
+def test_log_without_launch_or_page_is_valid_but_not_split(spark):
+    # made-up lines: the device's first claim to be new comes with a lone error report
+    day = 86_400_000
+    logs = [app_log("m1", 1772380800000, is_new="1", err={"error_code": 7, "msg": "x"}),
+            app_log("m1", 1772380800000 + day, "home", is_new="1")]
+    parsed = applogs.parse_app_logs(topic(spark, logs))
+    repaired = {r.seq: r.is_new for r in applogs.repair_new_visitor(applogs.valid_logs(parsed)).collect()}
+    assert repaired == {1: "1", 2: "0"}
+    assert [r.reason for r in applogs.rejected_logs(parsed).collect()] == ["no_body"]
+    placed = applogs.logs_with_body(applogs.valid_logs(parsed))
+    assert [(r.seq, r.is_new) for r in applogs.split_logs(applogs.repair_new_visitor(placed)).collect()] == [(2, "1")]
