@@ -13,11 +13,11 @@ from shoplake.plans.layers import layer
 from shoplake.sources.tables import DB_CHANGES, ROUTING_RULES, read_db_changes, read_routing_rules
 
 
-def parsed_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Each distinct message parsed once, with its reject reason, as a layer."""
+def parsed_changes(spark: SparkSession, root: str, topic: str = DB_CHANGES) -> DataFrame:
+    """Each distinct message of a change topic parsed once, with its reject reason, as a layer."""
     def build() -> DataFrame:
-        return C.parse_changes(C.distinct_messages(read_db_changes(spark, root)))
-    return layer(spark, root, "parsed_changes", (DB_CHANGES,), build)
+        return C.parse_changes(C.distinct_messages(read_db_changes(spark, root, topic)))
+    return layer(spark, root, "parsed_changes", (topic,), build, (topic,))
 
 
 def rules(spark: SparkSession, root: str) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.localtime import DEFAULT_TZ, DAY_MS, local_day
+from shoplake.operators import dimensions as D
 from shoplake.operators import orders as O
-from shoplake.operators.ordering import count_ahead
+from shoplake.operators.ordering import count_ahead, last_so_far
 from shoplake.plans import logs as L
-from shoplake.plans.changes import parsed_changes, routed
-from shoplake.plans.orders import build_payment_wide, facts, wide_rows
+from shoplake.plans.changes import dimension_changes, parsed_changes, routed
+from shoplake.plans.orders import build_payment_wide, dimensions, facts, wide_rows
 
 def _revenue():
     return F.sum("split_total_amount").alias("revenue")
@@ -218,3 +219,49 @@ def visitor_region_names(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -
     agg = pages.groupBy("day", "ar").agg(F.count(F.lit(1)).alias("pv"), F.countDistinct("mid").alias("uv"))
     return (agg.join(by_code, agg.ar == by_code.area_code, "left")
             .select("day", "ar", "pv", "uv", "province_id", "province_name"))
+
+
+def _sales(rows: DataFrame, group: str) -> DataFrame:
+    revenue = F.coalesce(F.sum("split_total_amount"), F.lit(0)).cast("decimal(26,2)").alias("revenue")
+    return rows.groupBy("day", group).agg(revenue, _orders(), F.countDistinct("user_id").alias("buyers"))
+
+
+def revenue_by_channel(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Daily revenue per app channel; an order counts for the channel of its buyer's last log before it."""
+    wide = _wide_with_day(spark, root, tz).select("day", "order_id", "user_id", "split_total_amount", "create_ms")
+    sale = F.struct("day", "order_id", "user_id", "split_total_amount")
+    logs = L.valid_log_rows(spark, root, tz).where("uid IS NOT NULL").select(
+        F.col("uid").alias("buyer"), "ts", F.lit(0).alias("is_sale"), "seq", F.struct("ch").alias("channel"))
+    sales = wide.select(F.col("user_id").cast("string").alias("buyer"), F.col("create_ms").alias("ts"),
+                        F.lit(1).alias("is_sale"), F.lit(0).cast("bigint").alias("seq"), sale.alias("sale"))
+    known = logs.unionByName(sales.where("buyer IS NOT NULL"), allowMissingColumns=True)
+    credited = last_so_far(known, ["buyer"], ["ts", "is_sale", "seq"], "channel", DAY_MS, "last").where("is_sale = 1")
+    nobody = sales.where("buyer IS NULL").select("sale.*", F.lit(None).cast("string").alias("ch"))
+    return _sales(credited.select("sale.*", "last.ch").unionByName(nobody), "ch").select("day", "ch", "orders", "buyers", "revenue")
+
+
+def sales_by_user_level_at_order(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Daily revenue per loyalty level that the buyer held when the order message arrived."""
+    orders, _, _ = facts(spark, root, tz)
+    arrivals = orders.where("id IS NOT NULL").groupBy(F.col("id").alias("order_id")).agg(F.min("seq").alias("seq"))
+    wide = _wide_with_day(spark, root, tz).select("day", "order_id", "user_id", "split_total_amount").join(arrivals, "order_id")
+    sale = F.struct("day", "order_id", "user_id", "split_total_amount")
+    sales = wide.select(F.col("user_id").cast("string").alias("pk"), "seq", F.lit(0).alias("is_change"), sale.alias("sale"))
+    levels = dimension_changes(spark, root).where(
+        (F.col("sink_table") == O.USER_DIM[0]) & F.map_contains_key("data", F.lit("user_level"))).select(
+        "pk", "seq", F.lit(1).alias("is_change"), F.struct(F.col("data")["user_level"].alias("user_level")).alias("held"))
+    known = levels.unionByName(sales.where("pk IS NOT NULL"), allowMissingColumns=True)
+    dated = last_so_far(known, ["pk"], ["seq", "is_change"], "held", D.HISTORY_BUCKET, "last").where("is_change = 0")
+    nobody = sales.where("pk IS NULL").select("sale.*", F.lit(None).cast("string").alias("user_level"))
+    return _sales(dated.select("sale.*", "last.user_level").unionByName(nobody), "user_level")
+
+
+def product_family_cover(spark: SparkSession, root: str) -> DataFrame:
+    """The first product of each product family that has its family, brand and category, and how many have."""
+    dims = dimensions(spark, root)
+    family = D.dimension_view(dims, O.SPU_DIM[0], {"spu_name": "spu_name", "tm_id": "tm_id", "category3_id": "category3_id"})
+    product = D.dimension_view(dims, O.SKU_DIM[0], O.SKU_DIM[1]).withColumnRenamed("id", "sku_id")
+    family = family.withColumnRenamed("id", "family_id").withColumnRenamed("tm_id", "family_tm").withColumnRenamed("category3_id", "family_category")
+    found = D.lookup_by_columns(family, product, {"family_id": "spu_id", "family_tm": "tm_id", "family_category": "category3_id"},
+                                "sku_id", ["sku_id", "sku_name"], matches="matches")
+    return found.select(F.col("family_id").alias("spu_id"), "spu_name", "sku_id", "sku_name", "matches")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 LOG_LINES = "log_lines"
 DB_CHANGES = "db_changes"
+AFTER_SALES_CHANGES = "after_sales_changes"
 ROUTING_RULES = "routing_rules"
 
 # Raw topic layout: offset, landing instant and the message text.
@@ -30,8 +31,8 @@ def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LOG_LINES).select("seq", "landed_at", "line")
 
 
-def read_db_changes(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, DB_CHANGES).select("seq", "landed_at", "line")
+def read_db_changes(spark: SparkSession, root: str, topic: str = DB_CHANGES) -> DataFrame:
+    return read_table(spark, root, topic).select("seq", "landed_at", "line")
 
 
 def read_routing_rules(spark: SparkSession, root: str) -> DataFrame:

@@ -5,15 +5,15 @@ import decimal
 import duckdb
 import pytest
 
-from shoplake.plans import change_sql, changes, log_reports, log_sql, logs, mixed_sql, order_reports, orders
+from shoplake.plans import after_sales, after_sales_sql, change_sql, changes, log_reports, log_sql, logs, mixed_sql, order_reports, orders
 
 JOBS = {}
-for module in (logs, log_reports, changes, orders, order_reports):
+for module in (logs, log_reports, changes, orders, order_reports, after_sales):
     for name in dir(module):
         if not name.startswith("_"):
             JOBS.setdefault(name, getattr(module, name))
 
-ORACLES = {**log_sql.LOG_ORACLES, **change_sql.CHANGE_ORACLES, **mixed_sql.MIXED_ORACLES}
+ORACLES = {**log_sql.LOG_ORACLES, **change_sql.CHANGE_ORACLES, **mixed_sql.MIXED_ORACLES, **after_sales_sql.AFTER_SALES_ORACLES}
 
 
 def _norm(v):
@@ -32,7 +32,7 @@ def _norm(v):
 def duck(sf001):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("log_lines", "db_changes", "routing_rules"):
+    for t in ("log_lines", "db_changes", "after_sales_changes", "routing_rules"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
     return con
 
