@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.bagminhash import signature
+from shoplake.llm.bagminhash import signatures
 from shoplake.llm.words import chunks, mix, words
 from shoplake.operators.components import connected_components
 from shoplake.sources.store import saved
@@ -22,43 +22,56 @@ BLOCK = 128
 FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _shingles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """Hashes of all runs of ``size`` words of each text; a shorter text is one run."""
+def _shingles(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(number of texts, run hashes, text of each) for about a megabyte of texts at a time, sorted by text and hash.
+
+    The hashes are those of all runs of ``size`` words; a shorter text is one run.
+    """
     for _, data, offsets in chunks(texts):
         _, _, hashes, first = words(data, offsets)
+        lengths = np.diff(first)
         runs = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
         for k in range(size):
             runs = runs * FACTOR + hashes[k: k + len(runs)]
-        runs = mix(runs)
-        for a, b in zip(first[:-1], first[1:], strict=True):
-            if b - a >= size:
-                yield runs[a: b - size + 1]
-            else:
-                yield mix(np.array([np.bitwise_xor.reduce(mix(hashes[a:b] + np.arange(b - a, dtype=np.uint64)))])) if b > a else runs[:0]
-
-
-def _band_keys(texts: pa.Array, size: int, bands: int, places: int) -> Iterator[list[int] | None]:
-    for runs in _shingles(texts, size):
-        if not len(runs):
-            yield None
-            continue
-        rows = signature(*np.unique(runs, return_counts=True), bands * places).view(np.uint64).reshape(bands, places)
-        keys = np.arange(bands, dtype=np.uint64)
+        text = np.repeat(np.arange(len(lengths)), lengths)[: len(runs)]
+        inside = np.arange(size, size + len(runs)) <= first[text + 1]
+        short = np.flatnonzero((lengths > 0) & (lengths < size))
+        alone = [np.bitwise_xor.reduce(mix(hashes[first[i]: first[i + 1]] + np.arange(lengths[i], dtype=np.uint64))) for i in short]
+        runs = mix(np.concatenate((runs[inside], np.array(alone, np.uint64))))
+        text = np.concatenate((text[inside], short))
+        order = np.lexsort((runs, text))
+        yield len(lengths), runs[order], text[order]
+
+
+def _first_copies(runs: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Where each different run of each text begins among the sorted runs."""
+    return np.flatnonzero(np.concatenate(([True], (runs[1:] != runs[:-1]) | (text[1:] != text[:-1])))[: len(runs)])
+
+
+def _band_keys(texts: pa.Array, size: int, bands: int, places: int) -> Iterator[np.ndarray | None]:
+    for n, runs, text in _shingles(texts, size):
+        first = _first_copies(runs, text)
+        weights = np.diff(np.append(first, len(runs)))
+        rows = signatures(runs[first], weights, text[first], n, bands * places).view(np.uint64).reshape(n, bands, places)
+        keys = np.tile(np.arange(bands, dtype=np.uint64), (n, 1))
         for k in range(places):
-            keys = mix(keys * FACTOR + rows[:, k])
-        yield keys.view(np.int64)
+            keys = mix(keys * FACTOR + rows[:, :, k])
+        filled = np.bincount(text, minlength=n) > 0
+        yield from (row if some else None for row, some in zip(keys.view(np.int64), filled, strict=True))
 
 
-def _numbered(runs: np.ndarray) -> bytes:
-    """A multiset as a sorted set: the second copy of a value becomes another value, and so on."""
-    runs = np.sort(runs)
-    first = np.flatnonzero(np.concatenate(([True], runs[1:] != runs[:-1]))) if len(runs) else np.zeros(0, np.int64)
-    copy = np.arange(len(runs)) - np.repeat(first, np.diff(np.append(first, len(runs))))
-    return np.sort(mix(runs + copy.astype(np.uint64) * FACTOR)).tobytes()
+def _multisets(texts: pa.Array, size: int) -> Iterator[bytes]:
+    """Each text's runs as a sorted set: the second copy of a run becomes another value, and so on."""
+    for n, runs, text in _shingles(texts, size):
+        first = _first_copies(runs, text)
+        copy = np.arange(len(runs)) - np.repeat(first, np.diff(np.append(first, len(runs))))
+        values = mix(runs + copy.astype(np.uint64) * FACTOR)
+        ends = np.searchsorted(text, np.arange(n + 1))
+        yield from (np.sort(values[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True))
 
 
 def _overlap(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two multisets in the form of ``_numbered``."""
+    """Weighted Jaccard similarity of two multisets in the form of ``_multisets``."""
     if len(a) > len(b):
         a, b = b, a
     if not len(a):
@@ -130,7 +143,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
         return pa.array(_band_keys(texts, size, bands, places), pa.list_(pa.int64()))
 
     def multiset(texts: pa.Array) -> pa.Array:
-        return pa.array(map(_numbered, _shingles(texts, size)), pa.binary())
+        return pa.array(_multisets(texts, size), pa.binary())
 
     rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     exact = F.when(F.length("text") > 0, F.unhex(F.md5("text")))

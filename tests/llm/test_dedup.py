@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoplake.llm.bagminhash import signature
+from shoplake.llm.bagminhash import signatures
 from shoplake.llm.decontaminate import contaminated, find_benchmark
 from shoplake.llm.near_dedup import near_duplicates
 from shoplake.llm.packing import pack
@@ -38,7 +38,10 @@ def test_signatures_estimate_weighted_jaccard():
     rng = np.random.default_rng(0)
     elements, a = rng.integers(0, 2**63, 200).astype(np.uint64), rng.integers(1, 9, 200)
     b = np.where(rng.random(200) < 0.7, a, rng.integers(1, 9, 200))
-    equal = [np.mean(signature(elements ^ np.uint64(s), a, 256) == signature(elements ^ np.uint64(s), b, 256)) for s in range(40)]
+    both, text = np.concatenate((a, b)), np.repeat([0, 1], 200)
+    pairs = [signatures(np.tile(elements ^ np.uint64(s), 2), both, text, 3, 256) for s in range(40)]
+    equal = [np.mean(x == y) for x, y, _ in pairs]
+    assert (pairs[0][1] == signatures(elements, b, text[:200], 1, 256)[0]).all() and np.isinf(pairs[0][2]).all()
     assert abs(np.mean(equal) - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.02
 
 
