@@ -1,9 +1,16 @@
 """Known licence texts and one-line licence notices, by SPDX identifier.
 
 Placeholders such as the copyright line don't matter: they are removed before
-texts are compared.
+texts are compared. Long licences are files in ``licenses``, named by
+identifier and, for a second edition, an underscore and a word.
 """
 
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from importlib.resources import files
+
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
@@ -44,22 +51,49 @@ Permission is granted to anyone to use this software for any purpose, including
 
 3. This notice may not be removed or altered from any source distribution."""
 
+_ADDRESS = r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA"
+#: Wordings in which published copies of one licence differ, as (pattern, other wording).
+_WORDINGS = [
+    (_ADDRESS, "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA"),
+    (_ADDRESS, "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA"),
+    (_ADDRESS, "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA"),
+    (_ADDRESS, "675 Mass Ave, Cambridge, MA 02139, USA"),
+    (r"GNU Lesser General\s+Public License instead", "GNU Library General Public License instead"),
+    (r"www\.gnu\.org/licenses/why-not-lgpl", "www.gnu.org/philosophy/why-not-lgpl"),
+]
+#: Where copies of a licence often end: before or after these words.
+_ENDS = ["END OF TERMS AND CONDITIONS", "Copyright [yyyy]"]
+
+
+def _long_licenses() -> Iterator[tuple[str, str]]:
+    """Each licence file in all its wordings, with and without the advice after its terms."""
+    for file in sorted((files(__package__) / "licenses").iterdir(), key=lambda x: x.name):
+        text = file.read_text(encoding="utf-8")
+        forms = {text} | {text[:at] for end in _ENDS if end in text for at in (text.index(end), text.index(end) + len(end))}
+        for found, other in _WORDINGS:
+            forms |= {re.sub(found, other, form) for form in forms}
+        yield from ((file.name.removesuffix(".txt").split("_")[0], form) for form in sorted(forms))
+
+
 #: (identifier, text) of whole licences and standard file headers.
 LICENSES = [
     ("MIT", "MIT License\n\n" + _MIT_GRANT),
     ("MIT", "The MIT License (MIT)\n\n" + _MIT_GRANT),
     ("MIT", _MIT_GRANT),
+    ("MIT", "The MIT License\n\n" + _MIT_GRANT),
     ("BSD-2-Clause", "BSD 2-Clause License\n\n" + _BSD_START + _BSD_END),
     ("BSD-2-Clause", _BSD_START + _BSD_END),
     ("BSD-3-Clause", "BSD 3-Clause License\n\n" + _BSD_START + _BSD_NAMES + _BSD_END),
     ("BSD-3-Clause", _BSD_START + _BSD_NAMES + _BSD_END),
     ("ISC", "ISC License\n\n" + _ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies.\n\n" + _ISC_END),
+    ("ISC", "The ISC License\n\n" + _ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies.\n\n" + _ISC_END),
     ("ISC", _ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies.\n\n" + _ISC_END),
     ("0BSD", "Zero-Clause BSD\n\n" + _ISC_GRANT + ".\n\n" + _ISC_END),
     ("0BSD", _ISC_GRANT + ".\n\n" + _ISC_END),
     ("Apache-2.0", _APACHE_HEADER),
     ("Zlib", "zlib License\n\n" + _ZLIB),
     ("Zlib", _ZLIB),
+    *_long_licenses(),
 ]
 
 #: (identifier, text) of notices that grant a licence in one line.

@@ -1,6 +1,8 @@
 """Top-k search, chat formatting, licences and secrets on small rows made up for these tests."""
 
 import hashlib
+import re
+from importlib.resources import files
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -60,6 +62,16 @@ def test_license_texts_match_whatever_their_spelling(spark):
     assert got[5].notices == ["MIT"] and got[3].digest is None and got[4].notices == []
 
 
+def test_long_licenses_with_and_without_their_appendix(spark):
+    texts = [(f.name.removesuffix(".txt").split("_")[0], f.read_text()) for f in (files("shoplake.llm") / "licenses").iterdir()]
+    known = dict(texts)
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= set(known)
+    old = re.sub(r"51 Franklin Street, Fifth Floor, Boston, MA\s+02110-1301", "59 Temple Place, Suite 330, Boston, MA  02111-1307", known["LGPL-2.1"])
+    rows = [*texts, ("Apache-2.0", known["Apache-2.0"].split("APPENDIX:")[0]), ("LGPL-2.1", old)]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(got) == len(rows) and all(r.license == r.doc_id for r in got)
+
+
 def test_secrets(spark):
     # all credentials here are made up
     text = "é API_KEY: 'abcdef' token=abc AKIA" + "A1" * 8 + " " + "0a" * 12 + " signing_key: Zx8Qp2Lr9Tv4Wn7Ks1Yb6Hc3 auth: configuration_settings"
