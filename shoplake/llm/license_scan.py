@@ -14,7 +14,14 @@ SPELLINGS = [
     ("acknowledgement", "acknowledgment"), ("whilst", "while"), ("wilful", "willful"), ("favour", "favor"),
     ("https", "http"), ("copyright owner", "copyright holder"), ("copyright owners", "copyright holders"), ("per cent", "percent"),
 ]
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\n(©]*(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|<year>|\[year\]|\[yyyy\]|all rights reserved)[^\n]*$|^\W*all rights reserved\W*$"
+#: Lines that only say whose a text is: with a year or its placeholder, with a copyright sign, or "Copyright" and
+#: a name. Wrapped wording such as "COPYRIGHT HOLDERS BE LIABLE" or "Copyright Holder" stays.
+COPYRIGHT_LINE = "(?im)" + "|".join([
+    r"^[^\p{L}\n(©]*(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|[<\[{]y(?:yyy|ear)[>\]}]|all rights reserved)[^\n]*$",
+    r"^[^\p{L}\n(©]*(?:copyright\s*(?:\(c\)|©)|(?:\(c\)\s*)?©|\(c\)\s*copyright\b)[^\n]*$",
+    r"^[^\p{L}\n(©]*(?-i:Copyright (?!Holder|Owner|Licen[cs]e|Notice|Law|Act|Treaty|Directive|Statement|Disclaimer)\p{Lu})[^\n]*$",
+    r"^\W*all rights reserved\W*$",
+])
 
 
 def canonical(text: Column) -> Column:

@@ -62,6 +62,15 @@ def test_license_texts_match_whatever_their_spelling(spark):
     assert got[5].notices == ["MIT"] and got[3].digest is None and got[4].notices == []
 
 
+def test_copyright_lines_without_a_year(spark):
+    wrapped = LICENSES[2][1].replace("AUTHORS OR COPYRIGHT", "AUTHORS OR\nCOPYRIGHT")
+    owners = ["Copyright (c) Some Company and its affiliates.", "© Some Company", "Copyright © Some Company", "Copyright Some Company, Inc.", " * Copyright {yyyy} {name}"]
+    rows = [(i, f"MIT License\n\n{owner}\n\n{wrapped}") for i, owner in enumerate(owners)]
+    rows.append((-1, wrapped.replace("COPYRIGHT HOLDERS BE LIABLE", "BE LIABLE")))  # wording is missing, so another text
+    got = {r.doc_id: r.license for r in scan_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got == {i: "MIT" for i in range(len(owners))} | {-1: None}
+
+
 def test_long_licenses_with_and_without_their_appendix(spark):
     texts = [(f.name.removesuffix(".txt").split("_")[0], f.read_text()) for f in (files("shoplake.llm") / "licenses").iterdir()]
     known = dict(texts)
