@@ -1,16 +1,20 @@
 """Find credentials in text: known forms, and strings that nothing around them explains.
 
-A string in a sensitive context (``signing_key: ...``) is a candidate. Its
-novelty is the number of compressed bytes that it adds to its line, per
-character, when the compressor already knows the text around it and common
-identifiers. Words, paths and placeholders add little; random keys add
-nearly a byte for each character.
+A string in a sensitive context (``signing_key: ...``) and the body of a PEM
+private key are candidates. Their novelty is the number of compressed bytes
+that they add to their line when the compressor already knows the text around
+them and common identifiers, as a share of what random strings of the same
+length and alphabet add. Words, paths and placeholders add little; random keys
+add as much as other random strings.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from random import Random
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 import zstandard
@@ -25,6 +29,13 @@ KINDS = ("assign", "access", "hex", "novel")
 
 CONTEXT_WORDS = ("key", "secret", "credential", "auth", "bearer", "passphrase", "pwd", "private", "signature", "session")
 CONTEXT = re.compile(rf"""(?:{'|'.join(CONTEXT_WORDS)})[A-Za-z_-]{{0,20}}["']?\x20{{0,3}}(?:[:=]|=>|\x20)\x20{{0,3}}["']?([A-Za-z0-9+/_=.~-]{{16,}})""", re.I | re.A)
+#: The body up to the end line; where that is missing, the long base64 lines.
+PEM = re.compile(r"""-----BEGIN\x20[A-Z0-9\x20]{0,40}PRIVATE\x20KEY(?:\x20BLOCK)?-----(?:\s|\\[nr])*+
+    ((?:[^-]|-(?!----))++(?=-----END) | (?:[A-Za-z0-9+/=]{40,}+(?:\s|\\[nr])*+)++(?:[A-Za-z0-9+/=]*\Z)?)""", re.A | re.X)
+PEM_LINE = re.compile(r"[A-Za-z0-9+/=]{32}", re.A)
+#: Alphabets of keys, the smaller ones first; any other string counts as one over the last.
+ALPHABETS = [digits, digits + "abcdef", digits + "ABCDEF", ascii_uppercase + "234567", ascii_lowercase + digits, ascii_uppercase + digits,
+             ascii_lowercase + ascii_uppercase + digits, ascii_lowercase + ascii_uppercase + digits + "+/_=.~-"]
 #: Identifiers and placeholders that often stand where a secret could.
 IDENTIFIERS = " ".join("""
 access_key access_key_id account_name api_endpoint api_version application authentication authorization_code
@@ -44,21 +55,38 @@ NOVELTY = 0.8
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
-def novelty(text: str, start: int, end: int, surroundings: int = SURROUNDINGS) -> float:
-    """Compressed bytes that ``text[start:end]`` adds to the start of its line, per character."""
+@lru_cache(256)
+def _random_string(alphabet: str, length: int, seed: int) -> str:
+    return "".join(Random(seed).choices(alphabet, k=length))
+
+
+def novelty(text: str, start: int, end: int, surroundings: int = SURROUNDINGS, enough: float = NOVELTY) -> float:
+    """Compressed bytes that ``text[start:end]`` adds to the start of its line, as a share of what it could add.
+
+    That is a byte for each character or, if less, what the most compressible of four random strings
+    of its length and alphabet adds. These are only tried if the string adds less than ``enough`` a character.
+    """
     line = max(text.rfind("\n", 0, start) + 1, start - surroundings)
     around = text[max(0, line - surroundings): line] + text[end: end + surroundings]
     known = zstandard.ZstdCompressionDict((around + " " + IDENTIFIERS).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     size = lambda x: len(zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False).compress(x.encode()))
-    return (size(text[line:end]) - size(text[line:start])) / (end - start)
+    before, length = text[line:start], end - start
+    least = size(before)
+    added = size(text[line:end]) - least
+    if added >= enough * length:
+        return added / length
+    used = set("".join(text[start:end].split()).rstrip("="))
+    alphabet = next((x for x in ALPHABETS if used <= set(x)), ALPHABETS[-1])
+    longer = 1 << (length - 1).bit_length()  # few lengths, so that strings are used again
+    return added / min(length, *(size(before + _random_string(alphabet, longer, seed)[:length]) - least for seed in range(4)))
 
 
 def find_secrets(text: str, threshold: float = NOVELTY) -> list[tuple[str, int, int]]:
     """(kind, start, end) in characters, by start and then kind as in ``KINDS``.
 
     The first three kinds are known forms, each found from left to right without
-    overlaps. ``novel`` spans are incompressible strings in a sensitive context
-    that touch none of them.
+    overlaps. ``novel`` spans are bodies of private keys, and incompressible strings
+    in a sensitive context that touch none of the others.
     """
     found, lower = [], text.lower()
     if any(word in lower for word in ASSIGN_WORDS):
@@ -66,11 +94,16 @@ def find_secrets(text: str, threshold: float = NOVELTY) -> list[tuple[str, int,
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
+    if "-----BEGIN " in text:
+        for m in PEM.finditer(text):
+            start, end = m.start(1), m.start(1) + len(m[1].rstrip())
+            if PEM_LINE.search(m[1]) and novelty(text, start, end, enough=threshold) >= threshold:
+                found.append(("novel", start, end))
     if any(word in lower for word in CONTEXT_WORDS):
         known = sorted(found, key=lambda x: x[1])
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            if not any(a < end and start < b for _, a, b in known) and novelty(text, start, end) >= threshold:
+            if not any(a < end and start < b for _, a, b in known) and novelty(text, start, end, enough=threshold) >= threshold:
                 found.append(("novel", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 

@@ -1,7 +1,9 @@
 """Top-k search, chat formatting, licences and secrets on small rows made up for these tests."""
 
 import hashlib
+import random
 import re
+import string
 from importlib.resources import files
 
 import numpy as np
@@ -89,3 +91,28 @@ def test_secrets(spark):
     rows = spark.createDataFrame([(text,), (None,), ("",)], "text string").select(F.size(secret_spans(F.col("text"))), redact(F.col("text"), "#")).collect()
     assert [r[0] for r in rows] == [4, 0, 0]
     assert [r[1] for r in rows] == ["é #' token=abc # # signing_key: # auth: configuration_settings", None, ""]
+
+
+def test_long_keys_over_small_alphabets():
+    # random strings made up for this test, no real keys
+    chance = random.Random(3)
+    for alphabet in ("0123456789", "0123456789ABCDEF", string.ascii_uppercase + "234567", string.ascii_letters + string.digits + "+/"):
+        for length in (20, 64, 96, 128, 256, 1024, 5000):
+            key = "".join(chance.choices(alphabet, k=length))
+            text = f"some words\nprivate_key: {key}\nmore words"
+            assert [text[a:b] for _, a, b in find_secrets(text)] == [key], (alphabet, length)
+    for plain in ("=" * 200, "A0" * 50, "/usr/share/common/" * 10, "configuration_settings_" * 8):
+        assert find_secrets(f"private_key: {plain}") == []
+
+
+def test_pem_private_keys():
+    # a random body made up for this test, no real key
+    body = "\n".join("".join(random.Random(i).choices(string.ascii_letters + string.digits + "+/", k=64 if i < 25 else 30)) for i in range(26))
+    for kind in ("", "RSA ", "OPENSSH "):
+        for end in (f"\n-----END {kind}PRIVATE KEY-----\nmore words", ""):
+            text = f"words\n-----BEGIN {kind}PRIVATE KEY-----\n{body}{end}"
+            assert [text[a:b] for _, a, b in find_secrets(text)] == [body]
+    line = "key = '-----BEGIN PRIVATE KEY-----\\n" + body.replace("\n", "\\n") + "\\n-----END PRIVATE KEY-----'"
+    assert len(find_secrets(line)) == 1
+    assert find_secrets(f"-----BEGIN PUBLIC KEY-----\n{body}\n-----END PUBLIC KEY-----") == []
+    assert find_secrets("-----BEGIN PRIVATE KEY-----\n(your key)\n-----END PRIVATE KEY-----") == []
