@@ -110,32 +110,51 @@ def inverse_document_frequencies(documents: DataFrame, text: str) -> np.ndarray:
     return np.log((1 + counts[-1]) / (1 + counts[:-1])).astype(np.float32) + 1
 
 
+def sample_texts(rows: DataFrame, sample_rows: int) -> tuple[list[str], DataFrame]:
+    """The languages of (label, text) rows, and different texts of each: those with the least hashes.
+
+    No language gets more than ``sample_rows`` divided by the number of languages (but at least
+    one), and each has that many if it has as many different texts, however often some are repeated.
+    """
+    hashed = rows.withColumn("hash", F.xxhash64("text"))
+    sizes = {r["label"]: r["texts"] for r in hashed.groupBy("label").agg(F.approx_count_distinct("hash", 0.02).alias("texts")).collect()}
+    most = max(1, sample_rows // max(1, len(sizes)))
+
+    def up_to(last: dict[str, int]) -> DataFrame:
+        return hashed.where(F.col("hash") <= F.create_map(*[F.lit(x) for pair in last.items() for x in pair])[F.col("label")])
+
+    if not sizes:
+        return [], rows
+    # about twice as many hashes as wanted, and some more for small numbers; the exact limit comes from them
+    wide = {k: -(1 << 63) + int(min(1.0, (2 * most + 30) / max(1, v)) * ((1 << 64) - 1)) for k, v in sizes.items()}
+    wide = {k: min(v, (1 << 63) - 1) for k, v in wide.items()}
+    hashes: dict[str, list[int]] = {}
+    for label, value in up_to(wide).select("label", "hash").distinct().collect():
+        hashes.setdefault(label, []).append(value)
+    last = {k: sorted(v)[:most][-1] for k, v in hashes.items()}
+    return sorted(sizes), up_to(last).groupBy("label", "hash").agg(F.min("text").alias("text")).select("label", "text")
+
+
 def train(labelled: DataFrame, text: str = "text", language: str = "lang", sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit a model on rows whose language is known (others are ignored).
 
-    Document frequencies come from all rows. The weights are fitted on about
-    ``sample_rows`` rows, as many of each language where there are enough, chosen by
-    a hash of the text; a fifth of them is kept for the temperature. Without any
+    Document frequencies come from all rows. The weights are fitted on at most
+    ``sample_rows`` different texts, as many of each language where there are enough
+    (see ``sample_texts``); a fifth of them is kept for the temperature. Without any
     labelled row every text is undetermined.
     """
     rows = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
         F.col(language).alias("label"), F.col(text).alias("text"))
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    languages = sorted(sizes)
+    languages, chosen = sample_texts(rows, sample_rows)
     if not languages:
         return LanguageModel([], np.zeros(0), np.zeros(0))
-    share = F.create_map(*[F.lit(x) for k, v in sizes.items() for x in (k, min(1.0, sample_rows / len(sizes) / v))])
 
     def frequencies(texts: pa.Array) -> pa.Array:
         return pa.array((term_frequencies(t.as_py()).astype(np.float16).tobytes() for t in texts), pa.binary())
 
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("label")] * 1_000_000)
     sample = chosen.select("label", F.arrow_udf(frequencies, "binary")("text").alias("tf")).collect()
     sample.sort(key=lambda r: (r["tf"], r["label"]))
     model = LanguageModel(languages, inverse_document_frequencies(rows, "text"), np.zeros(0))
-    if not sample:
-        model.weights = np.zeros((len(model.idf) + 1, len(languages)), np.float32)
-        return model
     x = model.features(np.stack([np.frombuffer(r["tf"], np.float16) for r in sample]).astype(np.float32))
     y = np.array([languages.index(r["label"]) for r in sample])
     kept = np.random.default_rng(1).random(len(x)) < 0.2 if len(x) >= 50 else np.zeros(len(x), bool)

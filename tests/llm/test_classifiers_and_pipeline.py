@@ -14,6 +14,15 @@ def test_languages_held_out(spark, sf001):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_repeated_texts_leave_room_for_others(spark):
+    # made-up texts: one page of a rare language is repeated more often than it has other pages
+    rows = [("a", "copied page")] * 3000 + [("a", f"page {i}") for i in range(100)] + [(k, f"{k} page {i}") for k in "bcd" for i in range(2000)]
+    languages, chosen = language_id.sample_texts(spark.createDataFrame(rows, "label string, text string"), 320)
+    found = chosen.collect()
+    assert languages == ["a", "b", "c", "d"] and len(set(found)) == len(found)
+    assert {k: sum(r.label == k for r in found) for k in languages} == dict.fromkeys("abcd", 80)
+
+
 def test_toxicity_held_out(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet")).where("toxic IS NOT NULL")
     found = queries.toxic_documents(spark, sf001).where("held_out").join(labels, "doc_id")
