@@ -35,6 +35,17 @@ def test_models_without_anything_to_learn(spark):
     assert toxicity.train(nothing, nothing).score(None) == 0.5
 
 
+def test_missing_languages_are_filled_in(spark, sf001):
+    # made-up documents in two languages
+    texts = [("en", f"the house and the garden of number {i}") for i in range(40)] + [("de", f"das Haus und der Garten von Nummer {i}") for i in range(40)]
+    rows = [*texts, (None, "the garden and the house"), (None, "der Garten und das Haus"), (None, "12 !"), (None, None)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id int, lang string, text string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.keep_languages(spark, docs, sf001).collect()}
+    assert found == {i: lang for i, (lang, _) in enumerate(texts)} | {80: "en", 81: "de"}
+    nameless = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id: r.lang for r in corpus_pipeline.keep_languages(spark, nameless, sf001).collect()} == dict.fromkeys(range(82))
+
+
 def test_pipeline_stages(spark, sf001):
     # made-up documents: a copy, an edited copy, no letters, a benchmark passage, a credential, nulls, a clashing column
     passage = spark.read.parquet(os.path.join(sf001, "benchmark.parquet")).first()["text"]
