@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import language_id, license_scan, near_dedup, packing, substring_dedup, topk_search, toxicity
+from shoplake.llm import byte_bpe, language_id, license_scan, near_dedup, packing, substring_dedup, topk_search, toxicity
 from shoplake.llm.decontaminate import contaminated, find_benchmark
 from shoplake.llm.ngrams import fold
 from shoplake.llm.secret_scan import secret_spans, span_digests
@@ -20,6 +20,12 @@ def word_tokenizer(folder: str | None = None) -> str:
         return file.read()
 
 
+def byte_ranks(folder: str | None = None) -> bytes:
+    """The rank file of the byte-level vocabulary in ``folder`` (by default ``$TOKENIZER_DIR``)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten best other vectors for every hundredth vector, by integer inner product."""
     return topk_search.nearest_embeddings(read_table(spark, root, "embeddings"))
@@ -75,3 +81,13 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a CRC-32 of its token ids."""
     pieces = packing.pack(read_table(spark, root, "documents"), word_tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many byte-level tokens each document has, with digests of its ids and of the bytes that they decode to."""
+    ranks = byte_ranks()
+    ids = byte_bpe.encode(F.col("text"), ranks, spark)
+    rows = read_table(spark, root, "documents").select("doc_id", ids.alias("ids"))
+    return rows.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                       F.sha2(byte_bpe.decode(F.col("ids"), ranks, spark), 256).alias("decoded_sha256"))
