@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import byte_bpe, language_id, license_scan, near_dedup, packing, substring_dedup, topk_search, toxicity
+from shoplake.llm import byte_bpe, language_id, license_scan, near_dedup, packing, substring_dedup, topk_search, toxicity, whitening
 from shoplake.llm.decontaminate import contaminated, find_benchmark
 from shoplake.llm.ngrams import fold
 from shoplake.llm.secret_scan import secret_spans, span_digests
@@ -91,3 +91,8 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                        F.sha2(byte_bpe.decode(F.col("ids"), ranks, spark), 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on the 32 axes along which the vectors vary most, each scaled to variance 1."""
+    return whitening.whitened_components(read_table(spark, root, "embeddings"), scale=64, shift=1_000_000)
