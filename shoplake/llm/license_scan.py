@@ -20,7 +20,7 @@ COPYRIGHT_LINE = "(?im)" + "|".join([
     r"^[^\p{L}\n(©]*(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|[<\[{]y(?:yyy|ear)[>\]}]|all rights reserved)[^\n]*$",
     r"^[^\p{L}\n(©]*(?:copyright\s*(?:\(c\)|©)|(?:\(c\)\s*)?©|\(c\)\s*copyright\b)[^\n]*$",
     r"^[^\p{L}\n(©]*(?-i:Copyright (?!Holder|Owner|Licen[cs]e|Notice|Law|Act|Treaty|Directive|Statement|Disclaimer)\p{Lu})[^\n]*$",
-    r"^\W*all rights reserved\W*$",
+    r"^[^\p{L}\p{N}\n]*all rights reserved[^\p{L}\p{N}\n]*$",
 ])
 
 
