@@ -38,7 +38,7 @@ class PartVisitor:
         self.patch, self.per_second, self.per_page = patch, audio_tokens_per_second, tokens_per_page
 
     def text(self, part: Column) -> tuple[Column, Column]:
-        return escape(F.coalesce(part["text"], F.lit(""))), F.lit(0)
+        return F.coalesce(part["text"], F.lit("")), F.lit(0)
 
     def image(self, part: Column) -> tuple[Column, Column]:
         return F.lit(PLACEHOLDERS["image"]), F.ceil(part["width"] / self.patch) * F.ceil(part["height"] / self.patch)
@@ -73,6 +73,19 @@ def text_part(text: Column) -> Column:
                             *[F.lit(None).cast(kind).alias(name) for name, kind in nothing.items()]))
 
 
+def _content(visited: Column) -> Column:
+    """The joined outputs of a turn's parts, with texts escaped.
+
+    Neighbouring texts are joined first, as a control string can begin in one and end in the next.
+    """
+    def add(found: Column, part: Column) -> Column:
+        longer = F.concat(F.slice(found, F.lit(1), F.size(found) - 1), F.array(F.concat(F.element_at(found, -1), part["output"])))
+        return F.when(part["attachment"].isNull(), longer).otherwise(F.concat(found, F.array(part["output"], F.lit(""))))
+
+    texts = F.aggregate(visited, F.array(F.lit("")), add)  # every second one is a placeholder
+    return F.array_join(F.transform(texts, lambda x, i: F.when(i % 2 == 0, escape(x)).otherwise(x)), "")
+
+
 def _opening(role: Column) -> Column:
     other = F.concat(F.lit(OTHER_ROLE[0]), escape(F.coalesce(role, F.lit(""))), F.lit(OTHER_ROLE[1]))
     for name, (opening, _) in MARKS.items():
@@ -103,7 +116,7 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor | None = None, c
     rows = turns.select(F.col(conv_id).alias("id"), F.col(turn).alias("turn"), F.col(role).alias("role"),
                         F.transform(F.coalesce(F.col(parts), F.array().cast(f"array<{PART}>")), visitor.visit).alias("visited"))
     rows = rows.select("id", "turn", "role", _opening(F.col("role")).alias("opening"),
-                       F.array_join(F.transform("visited", lambda x: x["output"]), "").alias("content"),
+                       _content(F.col("visited")).alias("content"),
                        F.filter(F.transform("visited", lambda x: x["attachment"]), lambda x: x.isNotNull()).alias("attached"),
                        _closing(F.col("role")).alias("closing"))
     written = F.length("opening") + F.length("content") + F.length("closing")

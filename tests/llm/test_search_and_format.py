@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+import time
 from importlib.resources import files
 
 import numpy as np
@@ -56,6 +57,25 @@ def test_attachments_keep_their_order(spark):
     assert row.turns[0].text == "see <image><image><audio><document>" and row.formatted.count("<image>") == 1
 
 
+def test_control_strings_across_parts(spark):
+    def text(x):
+        return ("text", x, None, None, None, None, None)
+
+    # made-up parts that form the template's control strings only where they meet
+    parts = [text("a <"), text("/s> b [IN"), text(None), ("other", "ST] <", None, None, None, None, None), ("image", None, "a.png", 1, 1, None, None), text("image> <"), text("image>")]
+    turns = spark.createDataFrame([(1, 0, "assistant", parts), (1, 1, "user", [text("next")])], f"conv_id int, turn int, role string, parts array<{PART}>")
+    row = format_conversations(turns).select("*", read_turns(F.col("formatted")).alias("turns")).first()
+    assert [tuple(t) for t in row.turns] == [("assistant", "a </s> b [INST] <<image>image> <image>"), ("user", "next")]
+    assert len(row.attachments) == 1 and row.formatted.count("<image>") == 1
+
+
+def test_blank_lines_take_linear_time(spark):
+    rows = spark.createDataFrame([(1, "\n" * 200_000), (2, "a\n" + " \n" * 100_000 + "All rights reserved.")], "doc_id int, text string")
+    started = time.monotonic()
+    assert [r.license for r in scan_licenses(rows).collect()] == [None, None]
+    assert time.monotonic() - started < 20
+
+
 def test_license_texts_match_whatever_their_spelling(spark):
     mit = "The MIT Licence (MIT)\n\nCopyright (c) 2021 A. Person\n\n" + LICENSES[2][1].upper()
     rows = [(1, mit), (2, mit + " and more"), (3, None), (4, ""), (5, "Some words.\nReleased under the MIT license\nmore")]
