@@ -40,6 +40,7 @@ KIND[[ord(x) for x in '!"#$%&()*+,-./:;<=>?@[]^_`{|}~']] = SIGN  # an apostrophe
 class WordTokenizer:
     """Token ids of whole texts for lower-casing tokenizers that split at blanks and between letters and signs.
 
+    The tokenizer's special tokens keep their own ids where a text spells them out.
     Each distinct word is encoded once and remembered, up to ``KNOWN_WORDS`` words at
     a time. A word ends at a space or line feed, and before a sign that follows a letter.
     """
@@ -49,13 +50,23 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values() if x.special]
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[int, int] = {}
         self.ids, self.first = array("I"), array("q", [0])
 
+    def _special_spans(self, text: bytes, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where special tokens stand within one text."""
+        for token in self.special:
+            start = text.find(token)
+            while start >= 0:
+                end = start + len(token)
+                if np.searchsorted(offsets, start, "right") == np.searchsorted(offsets, end, "left"):
+                    yield start, end
+                start = text.find(token, start + 1)
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids, first): the ids of text ``i`` are ``first[i]`` to ``first[i + 1]``."""
         text, data = data.tobytes(), LOWER[data]
@@ -63,6 +74,9 @@ class WordTokenizer:
         cut = np.zeros(len(data) + 1, bool)  # where a word may start or end
         cut[offsets] = True
         cut[1:-1] |= (kind[:-1] == BLANK) | (kind[1:] == BLANK) | ((kind[:-1] == LETTER) & (kind[1:] == SIGN))
+        for start, end in self._special_spans(text, offsets):
+            cut[start] = cut[end] = True
+            cut[start + 1: end] = False
         edges = np.flatnonzero(cut)
         solid = kind[edges[:-1]] != BLANK
         starts, ends = edges[:-1][solid], edges[1:][solid]
