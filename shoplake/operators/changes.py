@@ -73,14 +73,13 @@ def project_by_rule(data: Column, columns: Column) -> Column:
 def route_changes(valid: DataFrame, rules: DataFrame) -> DataFrame:
     """Match each change to the rule on (table, normalised type) and project it.
 
-    ``rules`` is the validated, size-checked rule table (see
-    ``sources.rules.load_routing_rules``), so it is broadcast. Output keeps the
-    projected payload as text values (``data``) and as one JSON object with
+    ``rules`` is the checked rule table (see ``sources.rules.load_routing_rules``).
+    Output keeps the projected payload as text values (``data``) and as one JSON object with
     exact numbers (``value``).
     """
-    r = F.broadcast(rules.select(
+    r = rules.select(
         F.col("source_table").alias("_rt"), F.col("operate_type").alias("_ro"),
-        "sink_type", "sink_table", "columns", "pk_column"))
+        "sink_type", "sink_table", "columns", "pk_column")
     joined = valid.join(r, (valid.source_table == r._rt) & (valid.op == r._ro), "inner")
     projected = project_by_rule(F.col("data_v"), F.col("columns"))
     return joined.select(
@@ -96,7 +95,7 @@ def routed_messages(routed: DataFrame) -> DataFrame:
 
 
 def unmatched_changes(valid: DataFrame, rules: DataFrame) -> DataFrame:
-    r = F.broadcast(rules.select(F.col("source_table").alias("_rt"), F.col("operate_type").alias("_ro")))
+    r = rules.select(F.col("source_table").alias("_rt"), F.col("operate_type").alias("_ro"))
     return (valid.join(r, (valid.source_table == r._rt) & (valid.op == r._ro), "left_anti")
             .select("seq", "source_table", "op", "database"))
 

@@ -1,99 +1,49 @@
-"""Routing rules: load, validate and normalise the rule table.
+"""Routing rules: check and normalise the rule table.
 
-The rule table is configuration (one row per source table and operation), the
-only data this library collects to the driver: it is checked there and then
-broadcast with a known row count.
+The checks are one aggregate over the table, so it may have any size. As it is
+normally small, the planner broadcasts it by the size of its files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-NORMALIZED_RULE_SCHEMA = T.StructType([
-    T.StructField("source_table", T.StringType()),
-    T.StructField("operate_type", T.StringType()),
-    T.StructField("sink_type", T.StringType()),
-    T.StructField("sink_table", T.StringType()),
-    T.StructField("sink_columns", T.StringType()),
-    T.StructField("sink_pk", T.StringType()),
-    T.StructField("sink_extend", T.StringType()),
-    T.StructField("columns", T.ArrayType(T.StringType())),
-    T.StructField("pk_column", T.StringType()),
-    T.StructField("extend", T.StringType()),
-])
-
-# A rule table larger than this is not configuration; refuse to broadcast it.
-MAX_RULES = 100_000
+RULE_COLUMNS = ["source_table", "operate_type", "sink_type", "sink_table", "sink_columns", "sink_pk", "sink_extend"]
+RULE_KEY = ["source_table", "operate_type"]
 
 
 class RuleSetError(ValueError):
     """The rule table is empty or names one (source_table, operate_type) twice."""
 
 
-def split_columns(sink_columns: str | None) -> list[str] | None:
-    """Comma-separated names, trimmed, empties dropped; None keeps every column."""
-    if sink_columns is None:
-        return None
-    names = [c.strip() for c in sink_columns.split(",")]
-    names = [c for c in names if c]
-    return names or None
-
-
-def _blank_to_none(value: str | None) -> str | None:
-    if value is None:
-        return None
-    value = value.strip()
-    return value or None
-
-
-def normalize_rules(rows: list) -> list[tuple]:
-    """Check a collected rule set and add parsed columns, key and options."""
-    seen: dict[tuple, tuple] = {}
-    for r in rows:
-        key = (r["source_table"], r["operate_type"])
-        if key in seen and seen[key] != tuple(r):
-            raise RuleSetError(f"rule for {key} given twice")
-        seen[key] = tuple(r)
-    if not seen:
-        raise RuleSetError("the rule set is empty")
-    out = []
-    for r in rows_unique(rows):
-        out.append((r["source_table"], r["operate_type"], r["sink_type"], r["sink_table"],
-                    r["sink_columns"], r["sink_pk"], r["sink_extend"],
-                    split_columns(r["sink_columns"]),
-                    _blank_to_none(r["sink_pk"]) or "id",
-                    _blank_to_none(r["sink_extend"])))
-    return out
-
-
-def rows_unique(rows: list) -> list:
-    seen = set()
-    out = []
-    for r in rows:
-        key = (r["source_table"], r["operate_type"])
-        if key not in seen:
-            seen.add(key)
-            out.append(r)
-    return out
+def _stripped(text: Column) -> Column:
+    """The text without white space around it; null if nothing is left."""
+    return F.nullif(F.trim(text, F.lit(" \t\r\n\x0b\x0c")), F.lit(""))
 
 
 def load_routing_rules(rules: DataFrame) -> DataFrame:
-    """Validated rules with ``columns`` (array or null), ``pk_column`` and ``extend``.
+    """Checked rules with ``columns`` (array, or null to keep all), ``pk_column`` and ``extend``.
 
     Exact copies of a row count once. Raises ``RuleSetError`` for an empty set
     or two different rules for one (source_table, operate_type).
     """
-    spark: SparkSession = rules.sparkSession
-    base = rules.select("source_table", "operate_type", "sink_type", "sink_table",
-                        "sink_columns", "sink_pk", "sink_extend").distinct()
-    rows = base.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise RuleSetError(f"more than {MAX_RULES} rules")
-    return spark.createDataFrame(normalize_rules(rows), NORMALIZED_RULE_SCHEMA)
+    given = rules.select(*RULE_COLUMNS)
+    versions = given.groupBy(*RULE_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+    keys = versions.groupBy(*RULE_KEY).agg(F.count(F.lit(1)).alias("versions"), F.sum("rows").alias("rows"))
+    found = keys.agg(F.count(F.lit(1)).alias("keys"), F.sum("rows").alias("rows"),
+                     F.min(F.when(F.col("versions") > 1, F.struct(*RULE_KEY))).alias("twice")).first()
+    if not found["keys"]:
+        raise RuleSetError("the rule set is empty")
+    if found["twice"]:
+        raise RuleSetError(f"rule for {tuple(found['twice'])} given twice")
+    if found["rows"] > found["keys"]:
+        given = given.distinct()
+    names = F.array_compact(F.transform(F.split("sink_columns", ","), _stripped))
+    return given.select("*", F.when(F.size(names) > 0, names).alias("columns"),
+                        F.coalesce(_stripped(F.col("sink_pk")), F.lit("id")).alias("pk_column"), _stripped(F.col("sink_extend")).alias("extend"))
 
 
 def read_rules_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
     """The rule table from a relational database, in the same layout as the file form."""
-    return spark.read.jdbc(url, table, properties=properties or {}).select(
-        "source_table", "operate_type", "sink_type", "sink_table", "sink_columns", "sink_pk", "sink_extend")
+    return spark.read.jdbc(url, table, properties=properties or {}).select(*RULE_COLUMNS)

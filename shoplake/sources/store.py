@@ -48,8 +48,8 @@ def latest(spark: SparkSession, root: str, before: int | None = None) -> DataFra
     return spark.read.parquet(f"{root}/v={vs[-1]}") if vs else None
 
 
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/v={version}")
+def write_version(df: DataFrame, root: str, version: int, partition_by: tuple[str, ...] = ()) -> None:
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{root}/v={version}")
 
 
 def merge_by_key(spark: SparkSession, root: str, updates: DataFrame, key: str, version: int) -> DataFrame:
