@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.localtime import DEFAULT_TZ, parse_local_ms
-from shoplake.operators.dimensions import dimension_view
+from shoplake.operators.dimensions import HISTORY_BUCKET, dimension_view
+from shoplake.operators.ordering import last_so_far
+from shoplake.sources.store import saved
 
 MONEY = "decimal(16,2)"
 ORDER_FIELDS = {
@@ -122,7 +124,8 @@ def join_order_lines(o: DataFrame, d: DataFrame, band_ms: int = ORDER_JOIN_BAND_
         F.col("d.split_coupon_amount"), F.col("d.split_total_amount"),
         null.cast("string").alias("expire_time"), F.col("o.create_time"),
         null.cast("string").alias("operate_time"), F.col("o.create_date"),
-        null.cast("string").alias("create_hour"), F.col("o.create_ms").alias("create_ms"))
+        null.cast("string").alias("create_hour"), F.col("o.create_ms").alias("create_ms"),
+        *([F.col("d.seq").alias("line_seq"), F.col("o.seq").alias("order_seq")] if "seq" in o.columns else []))
 
 
 def _lookup(df: DataFrame, dims: DataFrame, dim: tuple[str, dict], key: Column, prefix: str) -> DataFrame:
@@ -134,24 +137,42 @@ def _lookup(df: DataFrame, dims: DataFrame, dim: tuple[str, dict], key: Column,
     return df.join(view, key.cast("string") == F.col(f"{prefix}id"), "left")
 
 
-def enrich_order_wide(wide: DataFrame, dims: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def lookup_at_arrival(df: DataFrame, versions: DataFrame, dim: tuple[str, dict], key: Column, prefix: str) -> DataFrame:
+    """Like the plain lookup, but each row sees the dimension as it was just before the row's ``arrival``.
+
+    ``versions`` is the dimension history. Each key's versions and rows are scanned
+    together in the order of their offsets, so no pairs of them are formed.
+    """
+    table, columns = dim
+    row = F.struct(F.col("pk").alias("id"), *[F.try_element_at("row", F.lit(src)).alias(out) for out, src in columns.items()])
+    held = versions.where(F.col("sink_table") == table).select("pk", F.col("valid_from_seq").alias("seq"), F.lit(1).alias("is_change"), row.alias("held"))
+    facts = df.select(key.cast("string").alias("pk"), F.col("arrival").alias("seq"), F.lit(0).alias("is_change"), F.struct(*df.columns).alias("fact"))
+    known = held.unionByName(facts.where("pk IS NOT NULL"), allowMissingColumns=True)
+    dated = last_so_far(known, ["pk"], ["seq", "is_change"], "held", HISTORY_BUCKET, "last").where("is_change = 0")
+    found = dated.select("fact", "last").unionByName(facts.where("pk IS NULL").select("fact"), allowMissingColumns=True)
+    # the scan reads its input twice, so lookups that follow one another start from stored rows
+    return saved(found.select("fact.*", *[F.col(f"last.{c}").alias(f"{prefix}{c}") for c in ("id", *columns)]), f"at-arrival-{table}")
+
+
+def enrich_order_wide(wide: DataFrame, dims: DataFrame, as_of: str = DEFAULT_AS_OF, lookup=_lookup, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add user, province, product, product family, brand and category fields.
 
     Lookups read each dimension's current rows. Small dimensions are broadcast
     by adaptive execution once their size is measured; large ones (users) are
-    shuffle-joined.
+    shuffle-joined. With ``lookup_at_arrival`` and the dimension history they read
+    the rows of an earlier time. ``keep`` names further columns to pass on.
     """
-    w = _lookup(wide, dims, USER_DIM, F.col("user_id"), "_u_")
-    w = _lookup(w, dims, PROVINCE_DIM, F.col("province_id"), "_p_")
-    w = _lookup(w, dims, SKU_DIM, F.col("sku_id"), "_s_")
+    w = lookup(wide, dims, USER_DIM, F.col("user_id"), "_u_")
+    w = lookup(w, dims, PROVINCE_DIM, F.col("province_id"), "_p_")
+    w = lookup(w, dims, SKU_DIM, F.col("sku_id"), "_s_")
     w = (w.withColumn("sku_name", F.when(F.col("_s_id").isNotNull(), F.col("_s_sku_name"))
                       .otherwise(F.col("sku_name")))
          .withColumn("spu_id", F.col("_s_spu_id").try_cast("bigint"))
          .withColumn("tm_id", F.col("_s_tm_id").try_cast("bigint"))
          .withColumn("category3_id", F.col("_s_category3_id").try_cast("bigint")))
-    w = _lookup(w, dims, SPU_DIM, F.col("spu_id"), "_spu_")
-    w = _lookup(w, dims, TRADEMARK_DIM, F.col("tm_id"), "_tm_")
-    w = _lookup(w, dims, CATEGORY3_DIM, F.col("category3_id"), "_c3_")
+    w = lookup(w, dims, SPU_DIM, F.col("spu_id"), "_spu_")
+    w = lookup(w, dims, TRADEMARK_DIM, F.col("tm_id"), "_tm_")
+    w = lookup(w, dims, CATEGORY3_DIM, F.col("category3_id"), "_c3_")
     birthday = F.try_to_date(F.col("_u_birthday"), "yyyy-MM-dd")
     age = F.floor(F.datediff(F.lit(as_of).cast("date"), birthday) / F.lit(365)).cast("int")
     return w.select(
@@ -162,7 +183,7 @@ def enrich_order_wide(wide: DataFrame, dims: DataFrame, as_of: str = DEFAULT_AS_
         "spu_id", "tm_id", "category3_id",
         F.col("_spu_spu_name").alias("spu_name"), F.col("_tm_tm_name").alias("tm_name"),
         F.col("_c3_name").alias("category3_name"),
-        *([F.col("create_ms")] if "create_ms" in w.columns else []))
+        *([F.col("create_ms")] if "create_ms" in w.columns else []), *keep)
 
 
 def join_payments(pay: DataFrame, wide: DataFrame, lower_ms: int = PAYMENT_JOIN_LOWER_MS) -> DataFrame:
