@@ -108,7 +108,9 @@ def _settle(runs: DataFrame, length: int) -> DataFrame:
         return pa.table({**{c: shard.column(c).take(pa.array(rows, pa.int64())) for c in ROW},
                          "start": pa.array([x[0] for x in spans], pa.int64()), "end": pa.array([x[1] for x in spans], pa.int64())})
 
-    return runs.groupBy("shard").applyInArrow(search, f"id {kind}, version bigint, start bigint, end bigint")
+    # shards cost far more time than their size shows, so adaptive execution must not merge tasks
+    tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return runs.repartition(tasks, "shard").groupBy("shard").applyInArrow(search, f"id {kind}, version bigint, start bigint, end bigint")
 
 
 def _settle_busy(runs: DataFrame, length: int) -> DataFrame:
@@ -121,10 +123,10 @@ def _settle_busy(runs: DataFrame, length: int) -> DataFrame:
         return pa.array((hashes(x.as_py()) for x in pieces), pa.list_(pa.int64()))
 
     runs = runs.repartition(*ROW, "start")  # the runs of one passage may lie in a few files
-    own = saved(runs.select(*ROW, "start", "single", F.posexplode(F.arrow_udf(strings, "array<bigint>")("bytes")).alias("at", "string")), "busy-strings")
-    twice = saved(own.groupBy("string").count().where("count > 1").select("string"), "busy-repeats")
+    own = saved(runs.select(*ROW, "start", "single", "file", F.posexplode(F.arrow_udf(strings, "array<bigint>")("bytes")).alias("at", "string")), "busy-strings")
+    twice = saved(own.groupBy("file", "string").count().where("count > 1").select("file", "string"), "busy-repeats")
     start = F.col("start") + F.col("at")
-    return own.where("single").join(twice, "string").select(*ROW, start.alias("start"), (start + length).alias("end"))
+    return own.where("single").join(twice, ["file", "string"]).select(*ROW, start.alias("start"), (start + length).alias("end"))
 
 
 def repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH,
@@ -151,10 +153,10 @@ def repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     sizes = saved(contents.groupBy("file").agg(F.count("content").alias("contents")), "file-sizes")
     total = contents.agg(F.coalesce(F.sum(F.col("one.strings") + length), F.lit(0))).first()[0]
     wanted = contents.join(sizes, "file").select(
-        "one.*", (F.col("copies") == 1).alias("single"), (F.col("contents") > busy_runs).alias("busy"),
+        "file", "one.*", (F.col("copies") == 1).alias("single"), (F.col("contents") > busy_runs).alias("busy"),
         F.pmod(F.xxhash64("file"), F.lit(total // shard_bytes + 1)).alias("shard"))
     content = F.substring(F.col("text").cast("binary"), (F.col("start") + 1).cast("int"), (F.col("strings") + (length - 1)).cast("int"))
-    pieces = saved(rows.join(wanted, ROW).select(*ROW, "start", "single", "busy", "shard", content.alias("bytes")), "run-bytes")
+    pieces = saved(rows.join(wanted, ROW).select(*ROW, "start", "single", "busy", "file", "shard", content.alias("bytes")), "run-bytes")
 
     spans = (shared.where("NOT mixed").select(*covers)
              .union(shared.where("mixed").join(copies, ["file", "content"]).select(*covers))
@@ -194,7 +196,10 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
 
 def removal_digests(cleaned: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """Byte counts, the number of removed ranges and a SHA-256 of the kept bytes, for each document."""
+    """Byte counts, the number of removed ranges, a SHA-256 of the kept bytes and the kept text, for each document.
+
+    A character that a removed range cut through is replaced in the text by U+FFFD.
+    """
     size: Column = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, x: total + x["end"] - x["start"])
     return cleaned.select(doc_id, "n_bytes", size.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
-                          F.sha2("kept", 256).alias("kept_sha256"))
+                          F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

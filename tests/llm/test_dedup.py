@@ -1,5 +1,6 @@
 """Deduplication, decontamination and packing against brute-force versions, on small made-up texts."""
 
+import hashlib
 import os
 import random
 import re
@@ -15,7 +16,7 @@ from shoplake.llm.bagminhash import signatures
 from shoplake.llm.decontaminate import contaminated, find_benchmark
 from shoplake.llm.near_dedup import near_duplicates
 from shoplake.llm.packing import pack
-from shoplake.llm.queries import word_tokenizer
+from shoplake.llm.queries import repeated_passages, word_tokenizer
 from shoplake.llm.substring_dedup import remove_repeats
 from shoplake.operators.components import connected_components
 
@@ -82,6 +83,19 @@ def test_repeats_equal_brute_force(spark, busy_runs):
         assert sum(r.end - r.start for r in got[i].removed) == len(covered)
 
 
+def test_repeated_passages_of_a_folder(spark, tmp_path):
+    shared = "é" + "".join(random.Random(8).choices("abcdefgh ", k=600))
+    texts = ["one " + shared + " end", shared + "two", None, "", "a text of its own", "ab" * 20_000]
+    spark.createDataFrame([(i, x, b"") for i, x in enumerate(texts)], "doc_id long, text string, kept binary").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "none/documents.parquet"))
+    got = {r.doc_id: r for r in repeated_passages(spark, str(tmp_path)).collect()}
+    assert [got[i].text for i in range(6)] == ["one  end", "two", "", "", "a text of its own", ""]
+    assert [(got[i].n_bytes, got[i].n_removed, got[i].n_spans) for i in range(6)] == [
+        (610, 602, 1), (605, 602, 1), (0, 0, 0), (0, 0, 0), (17, 0, 0), (40_000, 40_000, 1)]
+    assert got[1].kept_sha256 == hashlib.sha256(b"two").hexdigest()
+    assert repeated_passages(spark, str(tmp_path / "none")).count() == 0
+
+
 @pytest.mark.parametrize("block_bytes", [10**6, 50])
 def test_benchmark_words_equal_brute_force(spark, block_bytes):
     texts = made_up_texts(24, 5)
@@ -104,7 +118,9 @@ def test_benchmark_words_equal_brute_force(spark, block_bytes):
 
 
 def test_packed_pieces_hold_every_token_once(spark):
-    texts = [*made_up_texts(20, 7), "Don't STOP. (it's) 3.14 “x”… \t tab" * 300, "x" * 3000]
+    texts = [*made_up_texts(20, 7), "Don't STOP. (it's) 3.14 “x”… \t tab" * 300, "x" * 3000,
+             # control strings of the tokenizer, made up for the test
+             "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|><|endoftext|>.", "<|endof", "text|>", "<|endoftext|>"]
     packed = pack(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3), word_tokenizer(os.environ["TOKENIZER_DIR"])).collect()
     tokenizer = Tokenizer.from_str(word_tokenizer())
     for i, text in enumerate(texts):
