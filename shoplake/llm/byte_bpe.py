@@ -26,7 +26,8 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 PIECE_START = re.compile(f"(?<=[^{SPACE}])[{SPACE}]")
 SEGMENT = 1 << 20
-KNOWN_BYTES = 1 << 26
+KNOWN_BYTES = 1 << 26  # of remembered pieces
+ENTRY_BYTES = 200  # what a piece takes besides its characters and ids
 
 
 def byte_characters() -> list[str]:
@@ -78,7 +79,7 @@ class ByteBpe:
             for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
                 ids = np.array(encoded.ids, "<i4").tobytes()
                 self.known[piece] = ids
-                self.held += len(piece) + len(ids)
+                self.held += len(piece) + len(ids) + ENTRY_BYTES
             found.append(b"".join(map(self.known.__getitem__, pieces)))
             if self.held > KNOWN_BYTES:
                 self.known, self.held = {}, 0
