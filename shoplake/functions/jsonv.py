@@ -21,16 +21,17 @@ def trimmed(line: Column) -> Column:
 def parse_object(line: Column) -> Column:
     """The message as a VARIANT when its trimmed text is one JSON object and nothing else, else null.
 
-    The parser stops after the first value, so the text is also read inside an
-    array and inside an object: only a single complete object fits into both.
+    The parser stops after the first value, so the text is read inside an array,
+    followed by its own length: what comes after a complete object shifts or hides
+    that number.
     Of a repeated key the last value counts, as common JSON readers have it; the
     active session is set to allow that.
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = trimmed(line)
-    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-    inside = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
-    return F.when(text.startswith("{") & alone, F.try_variant_get(inside, "$.d", "variant"))
+    inside = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.length(text).cast("string"), F.lit("]")))
+    alone = (F.try_variant_get(inside, "$[1]", "bigint") == F.length(text)) & F.try_variant_get(inside, "$[2]", "variant").isNull()
+    return F.when(text.startswith("{") & alone, F.try_variant_get(inside, "$[0]", "variant"))
 
 
 def field(doc: Column, path: str) -> Column:

@@ -100,15 +100,17 @@ def first_new_days(valid: DataFrame) -> DataFrame:
             .groupBy("mid").agg(F.min("day").alias("first_new_day")))
 
 
-def repair_new_visitor(valid: DataFrame) -> DataFrame:
+def repair_new_visitor(valid: DataFrame, logs: DataFrame | None = None) -> DataFrame:
     """Reset ``is_new`` to "0" on any day after the device's first "1" day.
 
+    The first day is that of ``logs``, where ``valid`` holds only some of them.
+
     ``raw_is_new`` keeps the claim as sent. Only logs that claim to be new are
     compared with their device's first day; all others pass by without a shuffle.
     """
     flagged = valid.withColumn("raw_is_new", F.col("is_new"))
     claims = F.coalesce(F.col("is_new") == "1", F.lit(False))
-    checked = join_per_key(flagged.where(claims), first_new_days(valid), ["mid"], "seq")
+    checked = join_per_key(flagged.where(claims), first_new_days(valid if logs is None else logs), ["mid"], "seq")
     repaired = F.when(F.col("day") == F.col("first_new_day"), F.lit("1")).otherwise(F.lit("0"))
     return checked.withColumn("is_new", repaired).select(flagged.columns).unionByName(flagged.where(~claims))
 

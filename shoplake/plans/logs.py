@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.localtime import DEFAULT_TZ
+from shoplake.functions.localtime import DEFAULT_TZ, local_day
 from shoplake.operators import applogs, visits
 from shoplake.plans.layers import layer
 from shoplake.sources.tables import LOG_LINES, read_log_lines
@@ -46,6 +46,12 @@ def repaired_pages(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> Data
     return applogs.page_rows(repaired_logs(spark, root, tz))
 
 
+def _with_repaired_flag(spark: SparkSession, root: str, rows: DataFrame, tz: str) -> DataFrame:
+    """Repair the new-visitor flag of a few chosen rows, after they were chosen."""
+    dated = rows.withColumn("day", local_day(F.col("ts"), tz))
+    return applogs.repair_new_visitor(dated, valid_log_rows(spark, root, tz)).select(rows.columns)
+
+
 def split_app_logs(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Start, display and page rows of all valid logs, ``is_new`` repaired."""
     logs = applogs.logs_with_body(valid_log_rows(spark, root, tz))
@@ -77,12 +83,12 @@ def write_log_split(spark: SparkSession, root: str, out_dir: str, tz: str = DEFA
 
 
 def daily_unique_visits(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    return visits.daily_unique_visits(repaired_pages(spark, root, tz), tz)
+    return _with_repaired_flag(spark, root, visits.daily_unique_visits(page_views(spark, root, tz), tz), tz)
 
 
 def detect_bounces(spark: SparkSession, root: str, timeout_ms: int = visits.BOUNCE_TIMEOUT_MS,
                    tz: str = DEFAULT_TZ) -> DataFrame:
-    return visits.detect_bounces(repaired_pages(spark, root, tz), timeout_ms)
+    return _with_repaired_flag(spark, root, visits.detect_bounces(page_views(spark, root, tz), timeout_ms), tz)
 
 
 def visitor_stats(spark: SparkSession, root: str, window_ms: int = visits.VISITOR_WINDOW_MS,
