@@ -18,7 +18,7 @@ from shoplake.operators.ordering import join_per_key
 
 # Displayed items as read from a log: the fields of each element, as text. A typed
 # read keeps the parse inside generated code (no per-element lambda).
-DISPLAY_TYPE = "array<struct<item:string,display_type:string>>"
+DISPLAY_TYPE = "array<struct<item:string,display_type:string,pos_id:string>>"
 # Reasons a log line is quarantined, in the order they are tested.
 LOG_REJECT_REASONS = ("not_json", "no_common", "no_mid", "no_ts", "no_body")
 
@@ -173,4 +173,5 @@ def display_elements(logs: DataFrame) -> DataFrame:
         (F.col("_p") + 1).cast("int").alias("pos"),
         F.col("_elem.item").alias("item"),
         F.col("_elem.display_type").alias("display_type"),
+        F.col("_elem.pos_id").alias("pos_id"),
     )

@@ -20,6 +20,8 @@ ROUTED_COLUMNS = ["seq", "source_table", "op", "sink_type", "sink_table", "data"
 # Sink types the router writes: fact topics and dimension tables.
 FACT_SINK = "kafka"
 DIMENSION_SINK = "hbase"
+# Names of JSON types by the type that a parsed value reports; all others are numbers.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
 
 
 def normalize_change_type(type_col: Column) -> Column:
@@ -104,3 +106,30 @@ def fact_messages(routed: DataFrame) -> DataFrame:
     """Routed facts as topic messages: the projected payload alone, as JSON."""
     return (routed.where(F.col("sink_type") == FACT_SINK)
             .select(F.col("sink_table").alias("topic"), "seq", "value"))
+
+
+def field_profile(valid: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per (``source_table``, ``op``, ``field``) that a payload carries or a rule's column list names.
+
+    Values are counted by digest first, so a frequent value or a long text never
+    travels more than once per task. Numbers of the same value are one value.
+    ``sink_table`` is where the matching rule sends the field, null if nowhere.
+    """
+    key = ["source_table", "op", "field"]
+    cells = valid.select("source_table", "op", "seq", F.explode("data_v").alias("field", "_v"))
+    schema = F.regexp_extract(J.json_type(F.col("_v")), "^[A-Z]+", 0)
+    kind = F.when(schema != "VOID", F.coalesce(F.try_element_at(
+        F.create_map(*[F.lit(x) for pair in JSON_TYPES.items() for x in pair]), schema), F.lit("number")))
+    values = cells.select(*key, "seq", kind.alias("kind"), F.unhex(F.md5(J.text_of(F.col("_v")))).alias("digest")).groupBy(
+        *key, "digest").agg(F.count(F.lit(1)).alias("n"), F.collect_set("kind").alias("kinds"),
+                            F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+    named = rules.select("source_table", F.col("operate_type").alias("op"), F.explode("columns").alias("field"), F.lit(0).alias("n"))
+    profile = values.unionByName(named, allowMissingColumns=True).groupBy(*key).agg(
+        F.sum("n").alias("changes"), F.coalesce(F.sum(F.when(F.col("digest").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("digest").alias("distinct_values"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("kinds")))).alias("types"),
+        F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"))
+    sinks = rules.select("source_table", F.col("operate_type").alias("op"), F.col("sink_table").alias("_sink"), "columns")
+    kept = F.col("columns").isNull() | F.array_contains("columns", F.col("field"))
+    return profile.join(sinks, ["source_table", "op"], "left").select(
+        *profile.columns, F.when(kept, F.col("_sink")).alias("sink_table"))

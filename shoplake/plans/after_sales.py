@@ -17,6 +17,7 @@ from shoplake.functions.localtime import DEFAULT_TZ, local_day, parse_local_ms
 from shoplake.operators import applogs
 from shoplake.operators import changes as C
 from shoplake.operators.orders import MONEY
+from shoplake.operators.recommend import recommend
 from shoplake.plans.changes import parsed_changes
 from shoplake.plans.log_reports import CLICK_PAGE
 from shoplake.plans.logs import valid_log_rows
@@ -96,6 +97,37 @@ def refund_rate_by_sku(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) ->
     return counts.withColumn("refund_rate", F.col("refunded_lines") / F.col("order_lines"))
 
 
+def order_settlement(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Each order's amount due against its payments and completed refunds, and where that leaves it.
+
+    Orders known only by a payment or refund are included; they have nothing due.
+    """
+    due = first_inserts(spark, root, "order_info", {"total_amount": MONEY}).select(
+        F.col("id").alias("order_id"), F.col("total_amount").alias("due"))
+    payments = first_inserts(spark, root, "payment_info", {"order_id": "bigint", "total_amount": MONEY, "callback_time": "string"})
+    paid = payments.where(parse_local_ms(F.col("callback_time"), tz).isNotNull()).select(
+        "order_id", F.col("total_amount").alias("paid"), F.lit(1).alias("payment"))
+    refunded = current_refunds(spark, root).where(F.col("refund_status") == REFUND_DONE).select(
+        "order_id", F.col("refund_amount").alias("refunded"))
+    entries = due.unionByName(paid, allowMissingColumns=True).unionByName(refunded, allowMissingColumns=True)
+    totals = entries.where("order_id IS NOT NULL").groupBy("order_id").agg(
+        F.max("due").alias("due"), F.count("payment").alias("payments"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(SUM).alias(c) for c in ("paid", "refunded")])
+    state = (F.when(F.col("due").isNull(), "no_due").when(F.col("refunded") > F.col("paid"), "over_refunded")
+             .when(F.col("payments") == 0, "unpaid").when(F.col("paid") < F.col("due"), "underpaid")
+             .when(F.col("paid") > F.col("due"), "overpaid").otherwise("settled"))
+    return totals.withColumn("state", state)
+
+
+def recommend_products(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """Up to ten products for each buyer, liked by buyers of the same products and not yet bought."""
+    shop = (DB_CHANGES,)
+    buyers = first_inserts(spark, root, "order_info", {"user_id": "bigint"}, topics=shop).withColumnRenamed("id", "order_id")
+    lines = table_changes(spark, root, "order_detail", {"order_id": "bigint", "sku_id": "bigint"}, shop).where("op = 'insert'")
+    bought = lines.select("order_id", "sku_id").join(buyers, "order_id").where("user_id IS NOT NULL AND sku_id IS NOT NULL")
+    return recommend(bought.select("user_id", "sku_id").distinct(), top)
+
+
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of products that share an order, with support and lift.
 

@@ -127,7 +127,82 @@ VISITOR_STATS_BY_PAGE_HOUR_SQL = VALID_LOGS_PRELUDE + r"""
 SELECT *, row_number() OVER (PARTITION BY hour ORDER BY sv_ct DESC, uj_ct, page_id NULLS LAST) AS rank FROM h
 """
 
+ORDER_SETTLEMENT_SQL = REFUNDS_PRELUDE + r"""
+, ins AS (
+  SELECT DISTINCT ON (tbl, id) tbl, TRY_CAST(json_extract_string(j, '$.data.id') AS BIGINT) AS id,
+    TRY_CAST(json_extract_string(j, '$.data.order_id') AS BIGINT) AS order_id,
+    TRY_CAST(json_extract_string(j, '$.data.total_amount') AS DECIMAL(16,2)) AS amount,
+    try_strptime(json_extract_string(j, '$.data.callback_time'), '%Y-%m-%d %H:%M:%S') AS called
+  FROM once WHERE op = 'insert' AND tbl IN ('order_info', 'payment_info') AND id IS NOT NULL ORDER BY tbl, id, seq)
+, due AS (SELECT id AS order_id, amount AS due FROM ins WHERE tbl = 'order_info')
+, pay AS (SELECT order_id, count(*) AS n, sum(amount) AS paid FROM ins WHERE tbl = 'payment_info' AND called IS NOT NULL GROUP BY order_id)
+, back AS (SELECT order_id, sum(amount) AS refunded FROM refunds WHERE status = '0702' GROUP BY order_id)
+, known AS (SELECT order_id FROM due UNION SELECT order_id FROM pay UNION SELECT order_id FROM back)
+, t AS (SELECT order_id, due, coalesce(n, 0) AS payments, coalesce(paid, 0) AS paid, coalesce(refunded, 0) AS refunded
+        FROM known LEFT JOIN due USING (order_id) LEFT JOIN pay USING (order_id) LEFT JOIN back USING (order_id) WHERE order_id IS NOT NULL)
+SELECT *, CASE WHEN due IS NULL THEN 'no_due' WHEN refunded > paid THEN 'over_refunded' WHEN payments = 0 THEN 'unpaid'
+               WHEN paid < due THEN 'underpaid' WHEN paid > due THEN 'overpaid' ELSE 'settled' END AS state FROM t
+"""
+
+RECOMMEND_PRODUCTS_SQL = CHANGES_PRELUDE + r"""
+, buyer AS (SELECT TRY_CAST(json_extract_string(j, '$.data.id') AS BIGINT) AS o, arg_min(struct_pack(u := TRY_CAST(json_extract_string(j, '$.data.user_id') AS BIGINT)), seq).u AS u
+            FROM valid WHERE tbl = 'order_info' AND op = 'insert' GROUP BY 1)
+, b AS (SELECT DISTINCT u, TRY_CAST(json_extract_string(j, '$.data.sku_id') AS BIGINT) AS s
+        FROM valid JOIN buyer ON o = TRY_CAST(json_extract_string(j, '$.data.order_id') AS BIGINT)
+        WHERE tbl = 'order_detail' AND op = 'insert' AND u IS NOT NULL AND s IS NOT NULL)
+, n AS (SELECT s, count(*) AS n FROM b GROUP BY s)
+, likeness AS (SELECT x.s AS i, y.s AS j, count(*) / sqrt(any_value(a.n) * any_value(c.n)) AS l
+               FROM b x JOIN b y ON x.u = y.u AND x.s <> y.s JOIN n a ON a.s = x.s JOIN n c ON c.s = y.s GROUP BY 1, 2)
+, sc AS (SELECT b.u, l.i, round(sum(l.l), 6) AS score FROM b JOIN likeness l ON l.j = b.s
+         WHERE NOT EXISTS (SELECT 1 FROM b h WHERE h.u = b.u AND h.s = l.i) GROUP BY 1, 2)
+SELECT u AS user_id, row_number() OVER (PARTITION BY u ORDER BY score DESC, i) AS rank, i AS sku_id, score FROM sc
+WHERE score > 0 QUALIFY rank <= 10
+"""
+
+SALES_BY_PLACEMENT_SQL = LOGS_AND_ORDERS_PRELUDE + r"""
+, shown AS (SELECT v.uid, v.ts, v.seq, CAST(e.key AS INTEGER) AS pos, json_extract_string(e.value, '$.item') AS item,
+              json_extract_string(e.value, '$.display_type') AS display_type, json_extract_string(e.value, '$.pos_id') AS pos_id
+            FROM l_valid v, json_each(v.j, '$.displays') e WHERE v.has_displays AND NOT v.has_start)
+, lines AS (SELECT DISTINCT detail_id, order_id, user_id, sku_id, split_total_amount, create_ms FROM wd)
+, last AS (SELECT uid, item, ts, arg_max(struct_pack(d := display_type, p := pos_id), (seq, pos)) AS place FROM shown GROUP BY 1, 2, 3)
+, credited AS (SELECT l.*, s.place.d AS display_type, s.place.p AS pos_id FROM lines l ASOF LEFT JOIN last s
+               ON s.uid = CAST(l.user_id AS VARCHAR) AND s.item = CAST(l.sku_id AS VARCHAR) AND s.ts <= l.create_ms)
+, ev AS (SELECT display_type, pos_id, 1 AS shown, NULL AS detail_id, NULL AS order_id, NULL AS amount FROM shown
+         UNION ALL SELECT display_type, pos_id, 0, detail_id, order_id, split_total_amount FROM credited)
+SELECT display_type, pos_id, CAST(sum(shown) AS BIGINT) AS displays, count(detail_id) AS order_lines,
+  count(DISTINCT order_id) AS orders, coalesce(sum(amount), 0) AS revenue FROM ev GROUP BY 1, 2
+"""
+
+PEAK_DEVICES_ONLINE_SQL = VALID_LOGS_PRELUDE + r"""
+, v AS (SELECT DISTINCT mid, ts, ts + greatest(coalesce(during_time, 0), 0) AS til, (ts + 28800000) // 3600000 AS h FROM valid WHERE has_page AND NOT has_start)
+, hours AS (SELECT DISTINCT h, h * 3600000 - 28800000 AS t0 FROM v)
+, moments AS (SELECT h, ts AS t FROM v UNION SELECT h, t0 FROM hours)
+, n AS (SELECT m.h, m.t, count(DISTINCT v.mid) AS n FROM moments m LEFT JOIN v ON v.ts <= m.t AND v.til >= m.t GROUP BY 1, 2)
+, top AS (SELECT DISTINCT ON (h) h, n AS peak_devices, t AS peak_ts FROM n ORDER BY h, n DESC, t)
+, seen AS (SELECT hours.h, count(DISTINCT v.mid) AS devices FROM hours JOIN v ON v.ts < t0 + 3600000 AND v.til >= t0 GROUP BY 1)
+SELECT strftime(epoch_ms(h * 3600000), '%Y-%m-%d %H:%M:%S') AS hour, devices, peak_devices, peak_ts FROM top JOIN seen USING (h)
+"""
+
+CHANGE_FIELD_PROFILE_SQL = CHANGES_PRELUDE + r"""
+, c AS (SELECT v.tbl AS source_table, v.op, e.key AS field, v.seq, json_extract_string(e.value, '$') AS val,
+          CASE json_type(e.value) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+            WHEN 'NULL' THEN NULL ELSE 'number' END AS kind
+        FROM valid v, json_each(v.j, '$.data') e)
+, p AS (SELECT source_table, op, field, count(*) AS changes, count(*) FILTER (kind IS NULL) AS nulls, count(DISTINCT val) AS distinct_values,
+          coalesce(list_sort(list_distinct(list(kind))), []) AS types, min(seq) AS first_seq, max(seq) AS last_seq FROM c GROUP BY 1, 2, 3)
+, listed AS (SELECT DISTINCT source_table, operate_type AS op, unnest(cols) AS field FROM rules)
+, f AS (SELECT source_table, op, field, coalesce(changes, 0) AS changes, coalesce(nulls, 0) AS nulls, coalesce(distinct_values, 0) AS distinct_values,
+          coalesce(types, []) AS types, first_seq, last_seq FROM p FULL JOIN listed USING (source_table, op, field))
+SELECT f.*, CASE WHEN len(r.cols) = 0 OR list_contains(r.cols, f.field) THEN r.sink_table END AS sink_table
+FROM f LEFT JOIN rules r ON r.source_table = f.source_table AND r.operate_type = f.op
+"""
+
 AFTER_SALES_ORACLES = {
+    "order_settlement": ORDER_SETTLEMENT_SQL,
+    "recommend_products": RECOMMEND_PRODUCTS_SQL,
+    "sales_by_placement": SALES_BY_PLACEMENT_SQL,
+    "peak_devices_online": PEAK_DEVICES_ONLINE_SQL,
+    "change_field_profile": CHANGE_FIELD_PROFILE_SQL,
     "order_lifecycle": ORDER_LIFECYCLE_SQL,
     "refund_rate_by_sku": REFUND_RATE_BY_SKU_SQL,
     "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,

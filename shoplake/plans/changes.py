@@ -78,3 +78,8 @@ def change_volume_by_table(spark: SparkSession, root: str, tz: str = DEFAULT_TZ)
     return (valid.withColumn("hour", hour)
             .groupBy("source_table", "op", "hour")
             .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("line").alias("n_lines")))
+
+
+def change_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that changes carry or rules name: how often it is filled, with what, and where it goes."""
+    return C.field_profile(C.valid_changes(parsed_changes(spark, root)), rules(spark, root))

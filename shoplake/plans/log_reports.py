@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.localtime import DEFAULT_TZ, local_hour_text
+from shoplake.functions.localtime import DEFAULT_TZ, HOUR_MS, local_hour_text, offset_ms
 from shoplake.operators import applogs, visits
 from shoplake.operators.components import connected_components
+from shoplake.operators.concurrency import peaks_per_slot
 from shoplake.operators.ordering import count_ahead, join_per_key
 from shoplake.plans import logs as L
 from shoplake.sources.tables import read_db_changes, read_log_lines
@@ -279,3 +280,17 @@ def visitor_stats_by_page_hour(spark: SparkSession, root: str, tz: str = DEFAULT
     order = [F.col("sv_ct").desc(), F.col("uj_ct").asc(), F.col("page_id").asc_nulls_last()]
     return parts.groupBy("hour", "page_id").agg(*[F.sum(m).alias(m) for m in measures]).withColumn(
         "rank", F.row_number().over(Window.partitionBy("hour").orderBy(*order)))
+
+
+def peak_devices_online(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Devices on a page in each local hour, and the most at the same millisecond.
+
+    A view without a usable duration lasts for its first millisecond.
+    """
+    views = applogs.page_rows(L.valid_log_rows(spark, root, tz), displays_as_pages=True)
+    lasts = F.greatest(F.coalesce("during_time", F.lit(0)), F.lit(0))
+    # An end beyond the number range counts as "for ever".
+    end = F.least(F.coalesce(F.try_add("ts", lasts), F.lit(1 << 62)), F.lit(1 << 62))
+    peaks = peaks_per_slot(views.select("mid", F.col("ts").alias("start"), end.alias("end")), "mid", HOUR_MS, offset_ms(tz))
+    return peaks.select(local_hour_text(F.col("slot_start"), tz).alias("hour"), F.col("active").alias("devices"),
+                        F.col("peak").alias("peak_devices"), F.col("peak_at").alias("peak_ts"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.localtime import DEFAULT_TZ, DAY_MS, local_day
+from shoplake.operators import applogs
 from shoplake.operators import dimensions as D
 from shoplake.operators import orders as O
 from shoplake.operators.ordering import count_ahead, last_so_far
@@ -256,6 +257,27 @@ def sales_by_user_level_at_order(spark: SparkSession, root: str, tz: str = DEFAU
     return _sales(dated.select("sale.*", "last.user_level").unionByName(nobody), "user_level")
 
 
+def sales_by_placement(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Displays and sales per placement; a line counts for the placement that last showed its product to its buyer."""
+    place = ["display_type", "pos_id"]
+    displays = applogs.display_elements(L.valid_log_rows(spark, root, tz))
+    shown = displays.where("uid IS NOT NULL AND item IS NOT NULL").select(
+        F.col("uid").alias("buyer"), "item", "ts", F.lit(0).alias("is_sale"), "seq", "pos", F.struct(*place).alias("placement"))
+    sale = F.struct("order_id", "split_total_amount").alias("sale")
+    sales = wide_rows(spark, root, tz).select(
+        F.col("user_id").cast("string").alias("buyer"), F.col("sku_id").cast("string").alias("item"), F.col("create_ms").alias("ts"),
+        F.lit(1).alias("is_sale"), F.lit(0).cast("bigint").alias("seq"), F.lit(0).alias("pos"), sale)
+    known = shown.unionByName(sales.where("buyer IS NOT NULL AND item IS NOT NULL"), allowMissingColumns=True)
+    credited = last_so_far(known, ["buyer", "item"], ["ts", "is_sale", "seq", "pos"], "placement", DAY_MS, "last").where("is_sale = 1")
+    nobody = sales.where("buyer IS NULL OR item IS NULL").select("sale.*", *[F.lit(None).cast("string").alias(c) for c in place])
+    sold = credited.select("sale.*", "last.*").unionByName(nobody).groupBy(*place).agg(
+        F.count(F.lit(1)).alias("order_lines"), _orders(), F.sum("split_total_amount").alias("revenue"))
+    seen = displays.groupBy(*place).agg(F.count(F.lit(1)).alias("displays"))
+    measures = {"displays": "bigint", "order_lines": "bigint", "orders": "bigint", "revenue": "decimal(26,2)"}
+    return seen.unionByName(sold, allowMissingColumns=True).groupBy(*place).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in measures.items()])
+
+
 def product_family_cover(spark: SparkSession, root: str) -> DataFrame:
     """The first product of each product family that has its family, brand and category, and how many have."""
     dims = dimensions(spark, root)
