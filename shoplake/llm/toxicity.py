@@ -7,6 +7,7 @@ the most telling n-grams weighs these ratios against one another.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,42 +55,61 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, l2: float = 1e-3, steps: int = 30
     return w[:-1], float(w[-1])
 
 
+def class_counts(labelled: DataFrame) -> DataFrame:
+    """How many toxic and how many other texts hold each n-gram ``bucket``, over all (label, text) rows.
+
+    Each task counts into two fixed arrays, so what is shuffled is bounded by
+    tasks and buckets, not by texts. The bucket after the last counts the texts.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, (1 << BITS) + 1), np.int64)
+        for batch in batches:
+            for label, text in zip(batch.column(0), batch.column(1), strict=True):
+                seen[label.as_py(), np.unique(ngram_buckets(text.as_py() or "", SIZES, BITS))] += 1
+                seen[label.as_py(), -1] += 1
+        used = np.flatnonzero(seen.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[1, used]), pa.array(seen[0, used])], names=["bucket", "toxic", "clean"])
+
+    counted = labelled.select("label", "text").mapInArrow(count, "bucket bigint, toxic bigint, clean bigint")
+    return counted.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
 def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
           sample_rows: int = SAMPLE_ROWS, features: int = FEATURES) -> ToxicityModel:
     """Fit a model on the documents that ``labels`` marks with 0 or 1 (other labels are ignored).
 
-    At most ``sample_rows`` labels take part, chosen by a hash of the key, and the
-    ``features`` n-grams that tell the classes apart best. If only one class is
-    there, every text gets the share of toxic labels as its score.
+    The log-count ratios, and the choice of the ``features`` n-grams that tell the
+    classes apart best, come from all of them. The regression weights are fitted on
+    at most ``sample_rows`` labels, chosen by a hash of the key. Null texts count as
+    empty. If only one class is there, every text gets the share of toxic labels
+    as its score.
     """
-    chosen = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(
-        F.col(key).alias("key"), F.col(label).cast("int").alias("label")).orderBy(F.xxhash64("key"), "key", "label").limit(sample_rows)
+    marked = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-
-    def contained(values: pa.Array) -> pa.Array:
-        return pa.array((np.unique(ngram_buckets(t.as_py() or "", SIZES, BITS)) for t in values), pa.list_(pa.int64()))
-
-    sample = saved(texts.join(F.broadcast(chosen), "key").select(  # sample_rows bounds the broadcast side
-        "label", F.arrow_udf(contained, "array<bigint>")("text").alias("buckets")), "toxicity-sample")
-    total, toxic = sample.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    if toxic in (0, total):
-        share = (toxic + 1) / (total + 2)
+    counts = saved(class_counts(texts.join(marked, "key")), "toxicity-counts")
+    toxic, clean = counts.where(F.col("bucket") == 1 << BITS).select("toxic", "clean").first() or (0, 0)
+    if not toxic or not clean:
+        share = (toxic + 1) / (toxic + clean + 2)
         return ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log(share / (1 - share))))
-    counts = sample.select("label", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
-        F.sum("label").alias("p"), F.sum(1 - F.col("label")).alias("q"))
-    clean = total - toxic
-    ratio = F.log((F.col("p") + 1) / (toxic + 2)) - F.log((F.col("q") + 1) / (clean + 2))
-    seen = F.col("p") + F.col("q")
-    telling = F.pow(F.col("p") * clean - F.col("q") * toxic, F.lit(2.0)) / (seen * (total - seen + 1))  # chi-squared, up to a factor
-    best = counts.select("bucket", ratio.alias("ratio"), telling.alias("telling")).orderBy(F.desc("telling"), "bucket").limit(features).collect()
+    p, q = F.col("toxic"), F.col("clean")
+    ratio = F.log((p + 1) / (toxic + 2)) - F.log((q + 1) / (clean + 2))
+    telling = F.pow(p * float(clean) - q * float(toxic), F.lit(2.0)) / ((p + q) * (toxic + clean - p - q + 1.0))  # chi-squared, up to a factor
+    best = counts.where(F.col("bucket") < 1 << BITS).select("bucket", ratio.alias("ratio"), telling.alias("telling")).orderBy(
+        F.desc("telling"), "bucket").limit(features).collect()
+    best.sort(key=lambda r: r["bucket"])
     buckets, ratios = np.array([r["bucket"] for r in best]), np.array([r["ratio"] for r in best], np.float32)
-    used = F.array(*map(F.lit, buckets.tolist()))
-    rows = sample.select("label", F.array_intersect("buckets", used).alias("buckets")).collect()  # sample_rows rows
-    rows.sort(key=lambda r: (r["label"], r["buckets"]))
-    place = {b: i for i, b in enumerate(buckets.tolist())}
+
+    def places(values: pa.Array) -> pa.Array:
+        """Which of the chosen n-grams each text holds."""
+        return pa.array((np.flatnonzero(np.isin(buckets, ngram_buckets(t.as_py() or "", SIZES, BITS))) for t in values), pa.list_(pa.int64()))
+
+    chosen = marked.orderBy(F.xxhash64("key"), "key", "label").limit(sample_rows)
+    sample = texts.join(F.broadcast(chosen), "key")  # sample_rows bounds the broadcast side
+    rows = sample.select("label", F.arrow_udf(places, "array<bigint>")("text").alias("places")).collect()
+    rows.sort(key=lambda r: (r["label"], r["places"]))
     x = np.zeros((len(rows), len(buckets)), np.float32)
     for i, row in enumerate(rows):
-        x[i, [place[b] for b in row["buckets"]]] = 1
+        x[i, row["places"]] = 1
     w, bias = fit_logistic(x * ratios, np.array([r["label"] for r in rows], np.float32))
     weights = np.zeros(1 << BITS, np.float32)
     weights[buckets] = w * ratios

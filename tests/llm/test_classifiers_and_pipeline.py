@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shoplake.llm import language_id, queries, toxicity
+from shoplake.llm import language_id, ngrams, queries, toxicity
 
 
 def test_languages_held_out(spark, sf001):
@@ -29,6 +29,27 @@ def test_toxicity_held_out(spark, sf001):
     assert found.agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.9
 
 
+def test_ngram_counts_cover_all_labels(spark):
+    # made-up texts, with a null, an empty, a repeated and a very long one
+    rows = [(0, "calm words"), (1, "rude words"), (1, "rude words"), (0, None), (0, ""), (1, "rude " * 100_000), (0, "day")]
+    expected = {}
+    for label, text in rows:
+        for bucket in {*ngrams.ngram_buckets(text or "", toxicity.SIZES, toxicity.BITS).tolist(), 1 << toxicity.BITS}:
+            expected.setdefault(bucket, [0, 0])[1 - label] += 1
+    found = toxicity.class_counts(spark.createDataFrame(rows, "label int, text string").repartition(3)).collect()
+    assert {r.bucket: [r.toxic, r.clean] for r in found} == expected
+
+
+def test_rude_words_count_outside_the_sample(spark):
+    # made-up documents: each has a word of its own, toxic ones share a word; extra columns have clashing names
+    docs = spark.createDataFrame([(i, f"word{i} " + ("grobian" if i % 4 == 0 else "friendly"), 1, "x") for i in range(400)],
+                                 "doc_id int, text string, label int, key string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"), F.lit("y").alias("text"))
+    model = toxicity.train(docs, labels, sample_rows=60)
+    scores = [model.score(t) for t in ("a grobian", "so friendly", "", None)]
+    assert scores[0] > 0.5 > scores[1] and scores[2] == scores[3] and all(0 <= s <= 1 for s in scores)
+
+
 def test_models_without_anything_to_learn(spark):
     nothing = spark.createDataFrame([], "doc_id int, text string, lang string, toxic int")
     assert language_id.train(nothing).predict("words") == ("und", 0.0)
