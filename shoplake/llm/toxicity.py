@@ -86,7 +86,8 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     """
     marked = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    counts = saved(class_counts(texts.join(marked, "key")), "toxicity-counts")
+    # Labels grow with the documents, so they are never broadcast here.
+    counts = saved(class_counts(texts.join(marked.hint("merge"), "key")), "toxicity-counts")
     toxic, clean = counts.where(F.col("bucket") == 1 << BITS).select("toxic", "clean").first() or (0, 0)
     if not toxic or not clean:
         share = (toxic + 1) / (toxic + clean + 2)
