@@ -46,6 +46,15 @@ def test_recommendations_match_plain_python(spark):
     assert sorted(map(tuple, rows)) == sorted(expected) and 99 not in {r.user_id for r in rows}
 
 
+def test_recommendations_do_not_depend_on_blocks(spark, monkeypatch):
+    rng = random.Random(4)
+    bought = spark.createDataFrame(sorted({(rng.randrange(40), rng.randrange(25)) for _ in range(200)}), "user_id bigint, sku_id bigint")
+    whole = sorted(map(tuple, recommend(bought, top=5).collect()))
+    monkeypatch.setattr("shoplake.operators.recommend.PURCHASES", 60)
+    monkeypatch.setattr("shoplake.operators.recommend.LIKENESSES", 100)
+    assert sorted(map(tuple, recommend(bought, top=5).collect())) == whole
+
+
 def test_each_settlement_state(spark, tmp_path):
     at = "2026-03-02 10:00:00"
     order = lambda i, due: {"table": "order_info", "type": "insert", "data": {"id": i, "total_amount": due}}
