@@ -18,15 +18,21 @@ from shoplake.sources.store import saved
 from shoplake.sources.tables import read_table
 
 
+SURE = 0.9  # from this score on, the language of a text counts for more than the one that its document names
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null texts and texts without a letter; fill in missing languages.
+    """Drop null texts and texts without a letter; identify the language of all others.
 
-    The languages that documents name stay. Where no document names one there is
-    nothing to learn from, and they stay null.
+    Missing languages are filled in, and names that the text clearly contradicts are
+    corrected; the last stage packs each language on its own. Where no document names
+    a language there is nothing to learn from, and they stay null.
     """
-    unnamed = F.when(F.col("lang").isNull(), F.col("text"))
-    found = language_id.identify(unnamed, language_id.train(docs), spark)["lang_pred"]
-    return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", F.nullif(found, F.lit(language_id.UNDETERMINED))))
+    column = "found" + "_" * max(map(len, docs.columns))  # a name that no column has
+    kept = docs.where(F.col("text").rlike(r"\p{L}")).withColumn(column, language_id.identify(F.col("text"), language_id.train(docs), spark))
+    found = F.nullif(F.col(column)["lang_pred"], F.lit(language_id.UNDETERMINED))
+    clear = F.when(F.col(column)["score"] >= SURE, found)
+    return kept.withColumn("lang", F.coalesce(clear, F.col("lang"), found)).drop(column)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +55,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 2048 tokens."""
-    return packing.pack(docs, word_tokenizer())
+    """Tokenise the documents and pack them into sequences of 2048 tokens, each of one language."""
+    return packing.pack(docs, word_tokenizer(), group="lang")
 
 
 STAGES = [

@@ -13,6 +13,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count as count_from
 
 import numpy as np
 import pyarrow as pa
@@ -123,10 +124,10 @@ def cut_lengths(tokens: int, capacity: int) -> Iterator[tuple[int, int]]:
 
 
 class HarmonicBins:
-    """The open sequences of one task: one for each class."""
+    """The open sequences of one task, or of one group in it: one for each class. Full ones are numbered by ``numbers``."""
 
-    def __init__(self, capacity: int, first_id: int):
-        self.capacity, self.next_id = capacity, first_id
+    def __init__(self, capacity: int, numbers: Iterator[int]):
+        self.capacity, self.numbers = capacity, numbers
         self.open: dict[int, list[dict]] = defaultdict(list)
 
     def add(self, count: int, piece: dict) -> list[dict]:
@@ -135,11 +136,10 @@ class HarmonicBins:
         return self._close(self.open.pop(count)) if len(self.open[count]) == count else []
 
     def _close(self, pieces: list[dict]) -> list[dict]:
-        offset = 0
+        offset, number = 0, next(self.numbers)
         for piece in pieces:
-            piece |= {"sequence_id": self.next_id, "offset": offset}
+            piece |= {"sequence_id": number, "offset": offset}
             offset += piece["length"]
-        self.next_id += 1
         return pieces
 
     def rest(self) -> Iterator[dict]:
@@ -156,16 +156,18 @@ class HarmonicBins:
 
 
 def pack(documents: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text",
-         capacity: int = CAPACITY, end_id: int = END_OF_TEXT) -> DataFrame:
+         capacity: int = CAPACITY, end_id: int = END_OF_TEXT, group: str | None = None) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``capacity`` tokens.
 
     ``tokenizer`` is the JSON text of a tokenizer that treats blanks as word
     breaks. A document is its ids and then ``end_id``; ``ids`` holds a piece's
     ids as little-endian 32-bit integers. Null and empty texts are just the end
     id. Repeated rows are packed each on their own. An empty table gives no rows.
+    With ``group``, the name of a text column with few values, such as a language, no
+    sequence mixes documents of two groups.
 
     There is no shuffle: each task packs the documents that it reads, and leaves
-    at most a few sequences unfilled. A repeated task reads the same files and so
+    at most a few sequences of each group unfilled. A repeated task reads the same files and so
     gives the same sequences.
     """
     model = documents.sparkSession.sparkContext.broadcast(tokenizer)
@@ -173,28 +175,32 @@ def pack(documents: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_tokenizer(model.value)
-        bins = HarmonicBins(capacity, TaskContext.get().partitionId() << 32)
+        numbers = count_from(TaskContext.get().partitionId() << 32)
+        bins: dict[str | None, HarmonicBins] = defaultdict(lambda: HarmonicBins(capacity, numbers))
         kind = None
         for batch in batches:
             kind = batch.schema.field(0).type
             for row, data, offsets in chunks(batch.column(1)):
                 ids, first = encoder.encode(data, offsets)
-                names, done = batch.column(0).slice(row, len(offsets) - 1).to_pylist(), []
+                names, groups = (batch.column(c).slice(row, len(offsets) - 1).to_pylist() for c in (0, 2))
+                done = []
                 for i, name in enumerate(names):
                     own = np.append(ids[first[i]: first[i + 1]], np.uint32(end_id)).astype("<u4")
                     start = 0
                     for length, count in cut_lengths(len(own), capacity):
-                        done += bins.add(count, {"id": name, "start": start, "length": length, "doc_tokens": len(own),
-                                                 "ids": own[start: start + length].tobytes()})
+                        done += bins[groups[i]].add(count, {"id": name, "start": start, "length": length, "doc_tokens": len(own),
+                                                            "ids": own[start: start + length].tobytes()})
                         start += length
                 yield _pieces(done, kind)
         if kind is not None:
-            yield _pieces(list(bins.rest()), kind)
+            yield _pieces([piece for own in bins.values() for piece in own.rest()], kind)
 
     def _pieces(rows: list[dict], kind: pa.DataType) -> pa.RecordBatch:
         types = {"id": kind, "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "doc_tokens": pa.int64(),
                  "sequence_id": pa.int64(), "offset": pa.int64()}
         return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in types.items()], names=list(types))
 
-    packed = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInArrow(fill, f"id {key}, {PIECES}")
+    own_group = F.col(group) if group else F.lit(None)
+    rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), own_group.cast("string").alias("group"))
+    packed = rows.mapInArrow(fill, f"id {key}, {PIECES}")
     return packed.withColumnRenamed("id", doc_id)

@@ -67,6 +67,17 @@ def test_missing_languages_are_filled_in(spark, sf001):
     assert {r.doc_id: r.lang for r in corpus_pipeline.keep_languages(spark, nameless, sf001).collect()} == dict.fromkeys(range(82))
 
 
+def test_identified_languages_decide_which_texts_share_a_sequence(spark, sf001):
+    # made-up texts; the last two name no language, the one before them names the wrong one
+    texts = [("en", f"the house and the garden of number {i}") for i in range(40)] + [("de", f"das Haus und der Garten von Nummer {i}") for i in range(40)]
+    texts += [("en", "das Haus und der Garten von Nummer 7 und der Garten von Nummer 8"), (None, "the garden and the house"), (None, "der Garten und das Haus")]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id int, lang string, text string").coalesce(1)
+    packed = corpus_pipeline.pack_sequences(spark, corpus_pipeline.keep_languages(spark, docs, sf001), sf001).collect()
+    mates = {r.sequence_id: {s.doc_id for s in packed if s.sequence_id == r.sequence_id} for r in packed}
+    english = {*range(40), 81}
+    assert {r.doc_id for r in packed} == set(range(83)) and all(m <= english or not m & english for m in mates.values())
+
+
 def test_pipeline_stages(spark, sf001):
     # made-up documents: a copy, an edited copy, no letters, a benchmark passage, a credential, nulls, a clashing column
     passage = spark.read.parquet(os.path.join(sf001, "benchmark.parquet")).first()["text"]
