@@ -5,6 +5,7 @@ import json
 import pytest
 from conftest import app_log, topic
 
+from shoplake.operators import applogs, changes
 from shoplake.plans import log_reports, logs, order_reports, orders
 
 JOBS = [logs.visitor_stats, logs.detect_bounces, logs.daily_unique_visits, logs.split_app_logs,
@@ -59,3 +60,13 @@ def test_only_whole_json_objects_are_logs(spark, tmp_path):
     lines = [good, good[:-1] + ', "ts": 1772400000001}', good + " xyz", good + good, good + "," + good, good + "} x"]
     topic(spark, lines).write.parquet(f"{tmp_path}/log_lines.parquet")
     assert sorted(r.seq for r in logs.rejected_logs(spark, str(tmp_path)).collect()) == [3, 4, 5, 6]
+
+
+def test_filters_do_not_parse_lines_again(spark):
+    raw = spark.range(3).selectExpr("id AS seq", "timestamp_seconds(id) AS landed_at", "string(id) AS line")
+
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+    for parsed in (applogs.parse_app_logs(raw), changes.parse_changes(raw)):
+        assert 0 < parses(parsed.where("reason IS NULL")) == parses(parsed.where("reason IS NOT NULL")) == parses(parsed)
