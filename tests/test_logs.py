@@ -155,3 +155,17 @@ def test_log_without_launch_or_page_is_valid_but_not_split(spark):
     assert [r.reason for r in applogs.rejected_logs(parsed).collect()] == ["no_body"]
     placed = applogs.logs_with_body(applogs.valid_logs(parsed))
     assert [(r.seq, r.is_new) for r in applogs.split_logs(applogs.repair_new_visitor(placed)).collect()] == [(2, "1")]
+
+
+def test_fields_of_a_log_are_taken_in_one_pass(spark):
+    plan = applogs.parse_app_logs(topic(spark, [app_log("m", T0, "home")]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "$.common" not in plan and "$.page" not in plan
+
+
+def test_fields_of_the_wrong_kind_are_null_or_text(spark):
+    # made-up log lines with misplaced values, for the test
+    lines = ['{"common": {"mid": "m", "vc": {"a": 1}, "ch": null, "uid": 5}, "ts": 1, "page": {"page_id": 3, "during_time": "x"}, "err": []}',
+             '{"common": {"mid": "m"}, "ts": 1, "page": [], "start": {"entry": "icon"}}']
+    first, second = applogs.parse_app_logs(topic(spark, lines)).orderBy("seq").collect()
+    assert (first.vc, first.ch, first.uid, first.page_id, first.during_time, first.has_err) == ('{"a":1}', None, None, "3", None, False)
+    assert (second.reason, second.has_page, second.has_start, second.start_entry) == (None, False, True, "icon")
