@@ -13,7 +13,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count as count_from
+from itertools import batched, count as count_from
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ END_OF_TEXT = 1
 CUT_CLASSES = 16
 SMALL_CLASSES = (16, 20, 25, 32, 40, 50, 64, 80, 100, 128, 256, 512, 1024, 2048)
 KNOWN_WORDS = 800_000
+WORDS_AT_ONCE = 5_000  # the tokenizer's own result for a word takes far more memory than its ids
 PIECES = ("start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
@@ -55,7 +56,7 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # hashes of words in order, and where their ids are
         self.ids, self.first = array("I"), array("q", [0])
 
     def _special_spans(self, text: bytes, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -85,15 +86,17 @@ class WordTokenizer:
         distinct, at, word = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) > KNOWN_WORDS:
             self.forget()
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        spans = zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)
-        encoded = self.tokenizer.encode_batch_fast([text[a:b].decode() for a, b in spans], add_special_tokens=False)
-        for i, x in zip(new, encoded, strict=True):
-            self.known[keys[i]] = len(self.first) - 1
-            self.ids.extend(x.ids)
-            self.first.append(len(self.ids))
-        places = np.array([self.known[key] for key in keys], np.int64)[word] if keys else np.zeros(0, np.int64)
+        before = np.searchsorted(self.known, distinct)
+        new = np.flatnonzero(np.searchsorted(self.known, distinct, "right") == before)
+        numbers = len(self.first) - 1 + np.arange(len(new))
+        for block in batched(new.tolist(), WORDS_AT_ONCE):
+            spans = [(int(starts[at[i]]), int(ends[at[i]])) for i in block]
+            for x in self.tokenizer.encode_batch_fast([text[a:b].decode() for a, b in spans], add_special_tokens=False):
+                self.ids.extend(x.ids)
+                self.first.append(len(self.ids))
+        self.known = np.insert(self.known, before[new], distinct[new])
+        self.places = np.insert(self.places, before[new], numbers)
+        places = self.places[np.searchsorted(self.known, distinct)][word]
         begins = np.array(self.first, np.int64)
         sizes = begins[places + 1] - begins[places]
         total = np.concatenate(([0], np.cumsum(sizes)))
