@@ -41,6 +41,20 @@ def test_a_message_in_two_batches_is_written_once(spark, database, tmp_path):
         assert sorted(r.seq for r in SC.read_routed(spark, out, name).collect()) == [1, 2, 3, 4, 5, 6]
 
 
+def test_a_batch_has_as_many_partitions_as_its_size_asks_for(spark, tmp_path, monkeypatch):
+    cores, usual = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    batch = topic(spark, [sale(i) for i in range(8 * cores)])
+    spark.conf.set("spark.sql.shuffle.partitions", str(4 * cores))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as for a batch that is kept in memory
+    try:
+        assert SC.new_messages(spark, batch, 0, str(tmp_path)).rdd.getNumPartitions() == cores
+        monkeypatch.setattr(SC, "PART_ROWS", 4)
+        assert SC.new_messages(spark, batch, 0, str(tmp_path)).rdd.getNumPartitions() == 2 * cores
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_a_batch_that_runs_again_writes_the_same(spark, database, tmp_path):
     rules, out = str(tmp_path / "rules"), str(tmp_path / "out")
     write_rules(spark, rules, None)
